@@ -31,28 +31,13 @@ MS_PER_DAY = 86_400_000
 FIRST_VALID_MS = -62_135_596_800_000
 
 
-def _days_from_civil(year: Column, month: Column) -> Column:
-    """Days since 1970-01-01 of the first day of ``month`` (1-12) of ``year``.
+def lenient_epoch_millis(text: str | Column) -> Column:
+    """Epoch milliseconds (UTC) of a log time by the lenient rule; 0 when it does not parse.
 
-    The standard era-of-400-years conversion on the proleptic Gregorian calendar;
-    ``year`` may be zero or negative.
+    Jan 1 of year 1 plus ``(year - 1) * 12 + (month - 1)`` months is the first
+    day of the (rolled) month; days, hours, minutes and seconds are then added
+    as plain numbers, so every part may overflow into the next.
     """
-    y = year - F.when(month <= 2, 1).otherwise(0)
-    era = F.floor(y / 400).cast("bigint")
-    year_of_era = y - era * 400
-    shifted_month = F.pmod(month + 9, F.lit(12))
-    day_of_year = ((153 * shifted_month + 2) / 5).cast("bigint")
-    day_of_era = (
-        year_of_era * 365
-        + (year_of_era / 4).cast("bigint")
-        - (year_of_era / 100).cast("bigint")
-        + day_of_year
-    )
-    return era * 146_097 + day_of_era - 719_468
-
-
-def lenient_epoch_millis(text: str | Column) -> Column:
-    """Epoch milliseconds (UTC) of a log time by the lenient rule; 0 when it does not parse."""
     s = F.col(text) if isinstance(text, str) else text
     matched = F.regexp_extract(s, LENIENT_TIME_PATTERN, 0)
     parts = F.split(F.ltrim(matched), "[- :]+")
@@ -61,13 +46,12 @@ def lenient_epoch_millis(text: str | Column) -> Column:
         return F.get(parts, i).try_cast("bigint")
 
     year, month, day, hour, minute, second = (part(i) for i in range(6))
-    total_months = year * 12 + month - 1
-    first_year = F.floor(total_months / 12).cast("bigint")
-    first_month = F.pmod(total_months, F.lit(12)) + 1
-    days = _days_from_civil(first_year, first_month) + day - 1
+    months_after_year_one = ((year - 1) * 12 + month - 1).cast("int")
+    first_of_month = F.add_months(F.lit("0001-01-01").cast("date"), months_after_year_one)
+    days = F.unix_date(first_of_month).cast("bigint") + day - 1
     millis = days * MS_PER_DAY + (hour * 3600 + minute * 60 + second) * MS_PER_SECOND
-    ok = s.isNotNull() & (matched != "") & (millis >= FIRST_VALID_MS)
-    return F.when(ok, millis).otherwise(F.lit(0).cast("bigint"))
+    # Unmatched text gives NULL parts and so NULL millis, which also falls to 0.
+    return F.when(millis >= FIRST_VALID_MS, millis).otherwise(F.lit(0).cast("bigint"))
 
 
 def floor_to(ms: str | Column, unit_ms: int) -> Column:
