@@ -51,7 +51,9 @@ def lenient_epoch_millis(text: str | Column) -> Column:
     days = F.unix_date(first_of_month).cast("bigint") + day - 1
     millis = days * MS_PER_DAY + (hour * 3600 + minute * 60 + second) * MS_PER_SECOND
     # Unmatched text gives NULL parts and so NULL millis, which also falls to 0.
-    return F.when(millis >= FIRST_VALID_MS, millis).otherwise(F.lit(0).cast("bigint"))
+    # The coalesce makes the column non-nullable, so the optimizer never adds
+    # (and pushes down) not-null filters that would re-evaluate the parse.
+    return F.coalesce(F.when(millis >= FIRST_VALID_MS, millis), F.lit(0).cast("bigint"))
 
 
 def floor_to(ms: str | Column, unit_ms: int) -> Column:

@@ -90,15 +90,21 @@ def parse_lines(
 
     ``names`` picks a subset of the layout's fields (all by default); ``keep``
     carries other input columns through. Lines of the wrong width are dropped.
+
+    The line is split once, and the width and named fields are read from that
+    one array through a generator. Predicates on the fields (including the
+    not-null filters the optimizer infers from later joins) stay above the
+    generator, so they test the extracted fields instead of splitting the line
+    again for every field they mention.
     """
     wanted = names if names is not None else tuple(layout.fields)
-    parts = split_fields(F.col(line), layout.keep_trailing_empty)
+    split = df.select(*keep, split_fields(F.col(line), layout.keep_trailing_empty).alias("_fields"))
+    parts = F.col("_fields")
     if layout.keep_trailing_empty:
         width = F.size(parts)
     else:
-        width = field_count(F.col(line), keep_trailing_empty=False)
-    return (
-        df.select(*keep, parts.alias("_fields"), width.alias("_width"))
-        .where(layout.accepts(F.col("_width")))
-        .select(*keep, *(field(F.col("_fields"), layout.fields[n]).alias(n) for n in wanted))
-    )
+        # After trailing empty fields are dropped, a line with no non-empty field has none.
+        width = F.when((F.size(parts) == 1) & (field(parts, 0) == ""), F.lit(0)).otherwise(F.size(parts))
+    row = F.struct(width.alias("_width"), *(field(parts, layout.fields[n]).alias(n) for n in wanted))
+    named = split.select(*keep, F.inline(F.array(row)))
+    return named.where(layout.accepts(F.col("_width"))).drop("_width")

@@ -26,7 +26,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spreads an input that scans as fewer partitions than the cluster has cores.
+
+    Parquet splits at row groups, so a file written as one large row group is
+    read by one task, and every per-line step after it would run on one core.
+    Such an input is redistributed once, round robin; an input already read as
+    enough partitions (any large, many-file table) is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Table ``name`` from ``folder``, narrowed to ``columns`` when given."""
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    return spread_narrow_input(df.select(*columns) if columns else df)
