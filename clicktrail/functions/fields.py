@@ -47,6 +47,27 @@ def field_count(line: str | Column, keep_trailing_empty: bool = True) -> Column:
     return F.when(text == "", F.lit(0)).otherwise(F.size(F.split(text, TAB, -1)))
 
 
+def width_of(fields: str | Column, keep_trailing_empty: bool = True) -> Column:
+    """Field count from an already split line (split by the same rule).
+
+    With trailing empty fields dropped, a line with no non-empty field splits to
+    ``[""]`` and has 0 fields.
+    """
+    parts = _col(fields)
+    if keep_trailing_empty:
+        return F.size(parts)
+    return F.when((F.size(parts) == 1) & (F.get(parts, 0) == ""), F.lit(0)).otherwise(F.size(parts))
+
+
 def field(fields: str | Column, index: int) -> Column:
     """Field ``index`` (0-based) of a split line, NULL when the line is shorter."""
     return F.get(_col(fields), index)
+
+
+def nonempty(*cols: str | Column) -> Column:
+    """True where every given field is present and not the empty string."""
+    cond = None
+    for c in cols:
+        test = F.coalesce(_col(c) != "", F.lit(False))
+        cond = test if cond is None else cond & test
+    return cond

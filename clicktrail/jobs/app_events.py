@@ -62,9 +62,11 @@ def page_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hot_visitors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` visitors with the most app events, and their share of all usable lines."""
     lines = parse_lines(read_table(spark, folder, APP_LINES, "line"), APP_LOG, names=("visitor_id",))
-    per_visitor = lines.where(F.col("visitor_id") != "").groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    total = lines.select(F.count(F.lit(1))).scalar()
-    top = top_k(per_visitor, "n_lines", "visitor_id", k)
+    per_visitor = lines.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    # The total (empty visitors included) comes from the same per-visitor counts, so
+    # the log is scanned and shuffled once.
+    total = per_visitor.select(F.sum("n_lines")).scalar()
+    top = top_k(per_visitor.where(F.col("visitor_id") != ""), "n_lines", "visitor_id", k)
     return top.select("rank", "visitor_id", "n_lines", (F.col("n_lines").cast("double") / total.cast("double")).alias("share"))
 
 

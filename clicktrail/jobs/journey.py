@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.render import tab_line
@@ -21,7 +21,7 @@ from clicktrail.operators.aggregates import sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list
 from clicktrail.plans import journey as J
 from clicktrail.session import broadcast_if_small, fresh_dir
-from clicktrail.sources.lines import read_lines, read_ordered_lines, read_watchlist, write_lines
+from clicktrail.sources.lines import read_lines, read_ordered_lines, read_watchlist, write_run
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, WATCH_TERMS, read_table
 
 # The journey's standard window: one minute before a bounce to two minutes after.
@@ -246,40 +246,41 @@ def run_bounce_journey(
     Bounces and kept events are each computed once and checkpointed in the
     working folder: every output reads them back instead of rescanning the logs,
     and a lost executor recomputes from the checkpoint, not from the raw logs.
+    The line counts of the two logs are observed during those same passes; the
+    watch list and dictionary are small and counted directly.
     """
     before_ms, after_ms = J.window_ms(before_minutes, after_minutes)
     stamp = int(time.time() * 1000) if stamp is None else stamp
-    base = f"{output_prefix}{stamp}"
-    paths = {"bounces": base, "context": base + "res", "timeline": base + "merge"}
 
-    bounce_lines = read_lines(spark, bounce_log)
-    app_lines = read_lines(spark, app_log)
+    bounce_seen, app_seen = Observation("bounce_log"), Observation("app_log")
+    bounce_lines = read_lines(spark, bounce_log).observe(bounce_seen, F.count(F.lit(1)).alias("n"))
+    app_lines = read_lines(spark, app_log).observe(app_seen, F.count(F.lit(1)).alias("n"))
     terms = read_watchlist(spark, watchlist)
-    dictionary = J.event_dictionary(read_ordered_lines(spark, event_dictionary), ("file", "block", "line_no"))
+    dictionary_lines = read_ordered_lines(spark, event_dictionary)
+    dictionary = J.event_dictionary(dictionary_lines, ("file", "block", "line_no"))
 
+    # Each log is scanned once: its line count is observed during the checkpoint that parses it.
     bounces = J.watched_bounces(bounce_lines, terms).checkpoint(eager=True)
-    write_lines(bounces.orderBy("query", "visitor_id", "event_time").select(tab_line("query", "visitor_id", "event_time")), paths["bounces"])
-
     events = J.search_page_events(J.named_app_events(app_lines, dictionary))
     kept = J.events_near_bounces(bounces, events, before_ms, after_ms).checkpoint(eager=True)
     ctx = J.context(kept).orderBy(*J.EVENT_COLUMNS)
-    write_lines(ctx.select(tab_line(*J.EVENT_COLUMNS)), paths["context"])
     merged = J.timeline(kept, bounces).orderBy("visitor_id", "event_time", *J.EVENT_COLUMNS[2:])
-    write_lines(merged.select(tab_line(*J.EVENT_COLUMNS)), paths["timeline"])
-
-    counts = input_line_counts(
-        {"bounce_log": bounce_lines, "watchlist": terms.select(F.col("term").alias("line")), "event_dictionary": read_lines(spark, event_dictionary), "app_log": app_lines}
+    written = write_run(
+        {
+            "": bounces.orderBy("query", "visitor_id", "event_time").select(tab_line("query", "visitor_id", "event_time")),
+            "res": ctx.select(tab_line(*J.EVENT_COLUMNS)),
+            "merge": merged.select(tab_line(*J.EVENT_COLUMNS)),
+        },
+        output_prefix,
+        stamp,
     )
+
+    counts = {
+        "bounce_log": int(bounce_seen.get["n"]),
+        "watchlist": terms.count(),
+        "event_dictionary": dictionary_lines.count(),
+        "app_log": int(app_seen.get["n"]),
+    }
     n_visitors = bounces.agg(F.count_distinct("visitor_id")).first()[0]
-    return JourneyResult(ctx, paths["bounces"], paths["context"], paths["timeline"], counts, int(n_visitors))
-
-
-def input_line_counts(inputs: dict[str, DataFrame]) -> dict[str, int]:
-    """Line count of each input, all in one job."""
-    tagged = None
-    for name, df in inputs.items():
-        part = df.select(F.lit(name).alias("source"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    rows = tagged.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()
-    found = {r["source"]: int(r["n"]) for r in rows}
-    return {name: found.get(name, 0) for name in inputs}
+    return JourneyResult(ctx, written[""], written["res"], written["merge"], counts, int(n_visitors))
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.fields import field, field_count, split_fields
+from clicktrail.functions.fields import field, field_count, split_fields, width_of
 from clicktrail.functions.times import lenient_epoch_millis
 from clicktrail.jobs.journey import dictionary_of
 from clicktrail.operators.joins import lookup
@@ -70,12 +70,9 @@ def input_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     # App log: width after dropping trailing empty fields, then checks over usable lines.
-    a = read_table(spark, folder, APP_LINES, "line").select(
-        split_fields("line", keep_trailing_empty=False).alias("f"),
-        field_count("line", keep_trailing_empty=False).alias("n"),
-    )
+    a = read_table(spark, folder, APP_LINES, "line").select(split_fields("line", keep_trailing_empty=False).alias("f"))
     a = a.select(
-        "n",
+        width_of("f", keep_trailing_empty=False).alias("n"),
         field("f", APP_LOG.fields["visitor_id"]).alias("visitor_id"),
         field("f", APP_LOG.fields["event_time"]).alias("event_time"),
         field("f", APP_LOG.fields["event_code"]).alias("event_code"),

@@ -40,6 +40,15 @@ def sorted_value_list(df: DataFrame, key: str, value: str, name: str) -> DataFra
     return gathered.select(key, expanded.alias(name))
 
 
+def row_counts(**inputs: DataFrame) -> DataFrame:
+    """Rows of each named input, counted in one job: (source, n_rows)."""
+    tagged = None
+    for name, df in inputs.items():
+        part = df.select(F.lit(name).alias("source"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def match_share(df: DataFrame, predicate: Column, by: tuple[str, ...] = (), n: str = "n_rows", n_match: str = "n_match", share: str = "share") -> DataFrame:
     """Count of rows, count meeting ``predicate``, and their ratio as a double (NULL for no rows)."""
     aggs = [F.count(F.lit(1)).alias(n), F.count_if(predicate).alias(n_match)]

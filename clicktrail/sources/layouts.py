@@ -12,7 +12,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.fields import field, field_count, split_fields
+from clicktrail.functions.fields import field, field_count, split_fields, width_of
 
 
 @dataclass(frozen=True)
@@ -100,11 +100,7 @@ def parse_lines(
     wanted = names if names is not None else tuple(layout.fields)
     split = df.select(*keep, split_fields(F.col(line), layout.keep_trailing_empty).alias("_fields"))
     parts = F.col("_fields")
-    if layout.keep_trailing_empty:
-        width = F.size(parts)
-    else:
-        # After trailing empty fields are dropped, a line with no non-empty field has none.
-        width = F.when((F.size(parts) == 1) & (field(parts, 0) == ""), F.lit(0)).otherwise(F.size(parts))
+    width = width_of(parts, layout.keep_trailing_empty)
     row = F.struct(width.alias("_width"), *(field(parts, layout.fields[n]).alias(n) for n in wanted))
     named = split.select(*keep, F.inline(F.array(row)))
     return named.where(layout.accepts(F.col("_width"))).drop("_width")

@@ -64,6 +64,30 @@ def write_if_nonempty(df: DataFrame, path: str, n_rows: int | None = None) -> bo
     return has_rows
 
 
+def explode_lines(df: DataFrame, column: str) -> DataFrame:
+    """One row per line embedded in ``column`` (split at newlines, a trailing newline ignored).
+
+    Text read by :func:`read_lines` holds no newlines, so this changes nothing on it.
+    """
+    pieces = F.split(F.regexp_replace(F.col(column), r"\n\z", ""), "\n", -1)
+    return df.withColumn(column, F.explode(pieces))
+
+
+def write_run(outputs: dict[str, DataFrame], prefix: str, stamp: int | str) -> dict[str, str]:
+    """Writes sibling text outputs at ``prefix + stamp + suffix`` (the dict keys are suffixes).
+
+    One stamp is shared by the whole run, so a rerun with a new stamp writes new
+    folders and never touches earlier ones; an existing folder fails the write.
+    Returns suffix -> path.
+    """
+    paths = {}
+    for suffix, df in outputs.items():
+        path = f"{prefix}{stamp}{suffix}"
+        write_lines(df, path)
+        paths[suffix] = path
+    return paths
+
+
 @contextmanager
 def reused(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keeps a dataset that feeds several outputs for the duration of the block."""

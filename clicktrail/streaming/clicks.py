@@ -100,10 +100,12 @@ def classify(messages: DataFrame) -> DataFrame:
     Works on a batch or a streaming DataFrame.
     """
     platform = platform_for_topic(F.col("topic"))
+    # The message is split once; the array comes out of a generator so that
+    # predicates on the outcome are evaluated above it and never split again.
     with_parts = messages.select(
         *SOURCE_COLUMNS,
         platform.alias("platform"),
-        split_fields(F.col("value")).alias("_f"),
+        F.inline(F.array(F.struct(split_fields(F.col("value")).alias("_f")))),
     ).where(F.col("platform").isNotNull())
     n_fields = F.size("_f")
     accepted = F.col("_f").isNotNull() & (n_fields >= _min_width(F.col("platform")))
@@ -291,6 +293,24 @@ def start_line_render(spark: SparkSession, paths: ClickPaths, trigger: dict | No
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_console(messages: DataFrame, platform: str | None = None, rows_per_batch: int = 10_000) -> StreamingQuery:
+    """Prints each accepted click as its rendered line, untruncated, batch by batch.
+
+    For watching a topic by eye; production jobs use :func:`start_click_stream`.
+    """
+    source = messages
+    if platform is not None:
+        source = source.where(F.col("topic") == TOPICS[platform_of(platform)])
+    lines = render(clicks(classify(source))).select("line")
+    return (
+        lines.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows_per_batch))
+        .outputMode("append")
+        .start()
+    )
+
+
 def classified_schema() -> str:
     return (
         "topic string, kafka_partition int, kafka_offset bigint, platform string, "
