@@ -148,6 +148,36 @@ def bounce_rate_by_query(spark: SparkSession, folder: str) -> DataFrame:
     return per_query.withColumn("bounce_rate", rate("n_bounces", "n_lines"))
 
 
+def bounce_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour of the search, usable bounce-log lines, bounces and the bounce rate.
+
+    Shows when searches fail: a spike in one hour points at a broken result page or a
+    crawler burst. Lines with unparseable times fall in '1970-01-01 00:00:00'.
+    """
+    from clicktrail.functions.measures import rate
+
+    lines = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line"))
+    hourly = lines.groupBy(hour_start_text(lenient_epoch_millis("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(J.is_bounce("bounce")).alias("n_bounces")
+    )
+    return hourly.withColumn("bounce_rate", rate("n_bounces", "n_lines"))
+
+
+def top_bouncing_visitors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` non-empty visitors with the most bounces, and their share of all bounces.
+
+    A crawler that bounces all day inflates every per-query bounce rate and widens the
+    journey join for its visitor id; this report names such visitors.
+    """
+    bounces = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line")).where(J.is_bounce("bounce"))
+    per_visitor = bounces.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n_bounces"))
+    total = per_visitor.select(F.sum("n_bounces")).scalar()
+    top = top_k(per_visitor.where(F.col("visitor_id") != ""), "n_bounces", "visitor_id", k)
+    return top.select(
+        "rank", "visitor_id", "n_bounces", (F.col("n_bounces").cast("double") / total.cast("double")).alias("share")
+    )
+
+
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct watched term: searches, bounces and bouncing visitors, zeros for unseen terms."""
     terms = read_table(spark, folder, WATCH_TERMS, "term").distinct()

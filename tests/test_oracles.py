@@ -18,7 +18,7 @@ QUERIES = {
         "events_of_bouncers", "bounce_event_pairs", "bouncers_without_events", "first_event_after_bounce",
         "last_event_before_bounce", "bounce_window_counts", "bounce_followup_share", "context_event_mix",
         "top_context_links", "hourly_bounces_by_term", "bounce_rate_by_query", "watchlist_coverage",
-        "bounce_log_parsed")},
+        "bounce_log_parsed", "bounce_rate_by_hour", "top_bouncing_visitors")},
     **{n: getattr(app_events, n) for n in (
         "event_dictionary", "named_app_events", "search_page_events", "search_page_share", "page_event_counts",
         "hot_visitors", "unknown_event_codes", "dictionary_conflicts", "app_log_parsed", "lenient_time_parse")},
