@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.functions.measures import rate
 from clicktrail.functions.render import tab_line
 from clicktrail.functions.text import normal_form
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
@@ -21,6 +22,7 @@ from clicktrail.operators.aggregates import sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list
 from clicktrail.plans import journey as J
 from clicktrail.session import broadcast_if_small, fresh_dir
+from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
 from clicktrail.sources.lines import read_lines, read_ordered_lines, read_watchlist, write_run
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, WATCH_TERMS, read_table
 
@@ -139,8 +141,6 @@ def hourly_bounces_by_term(spark: SparkSession, folder: str) -> DataFrame:
 
 def bounce_rate_by_query(spark: SparkSession, folder: str) -> DataFrame:
     """Bounce rate of every query in the bounce log, watched or not."""
-    from clicktrail.functions.measures import rate
-
     lines = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line"))
     per_query = lines.groupBy("query").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(J.is_bounce("bounce")).alias("n_bounces")
@@ -154,8 +154,6 @@ def bounce_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     Shows when searches fail: a spike in one hour points at a broken result page or a
     crawler burst. Lines with unparseable times fall in '1970-01-01 00:00:00'.
     """
-    from clicktrail.functions.measures import rate
-
     lines = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line"))
     hourly = lines.groupBy(hour_start_text(lenient_epoch_millis("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(J.is_bounce("bounce")).alias("n_bounces")
@@ -189,7 +187,8 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.when(bounced, F.col("visitor_id"))).alias("n_visitors"),
     )
     zero = F.lit(0).cast("bigint")
-    return broadcast_if_small(terms).join(per_query, "term", "left").select(
+    # Both sides hold at most one row per watched term; adaptive execution picks the join.
+    return terms.join(per_query, "term", "left").select(
         "term",
         F.coalesce("n_lines", zero).alias("n_lines"),
         F.coalesce("n_bounces", zero).alias("n_bounces"),
@@ -221,8 +220,6 @@ def approx_bouncing_visitors_by_query(spark: SparkSession, folder: str, rsd: flo
 
 def parsed_bounce_log(lines: DataFrame) -> DataFrame:
     """Usable bounce lines as named text columns plus parsed time and bounce flag."""
-    from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
-
     parsed = parse_lines(lines, BOUNCE_LOG)
     return parsed.select(
         "guard",
