@@ -293,7 +293,9 @@ def start_line_render(spark: SparkSession, paths: ClickPaths, trigger: dict | No
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_console(messages: DataFrame, platform: str | None = None, rows_per_batch: int = 10_000) -> StreamingQuery:
+def start_console(
+    messages: DataFrame, platform: str | None = None, rows_per_batch: int = 10_000, trigger: dict | None = None
+) -> StreamingQuery:
     """Prints each accepted click as its rendered line, untruncated, batch by batch.
 
     For watching a topic by eye; production jobs use :func:`start_click_stream`.
@@ -307,6 +309,7 @@ def start_console(messages: DataFrame, platform: str | None = None, rows_per_bat
         .option("truncate", "false")
         .option("numRows", str(rows_per_batch))
         .outputMode("append")
+        .trigger(**(trigger or {"processingTime": "0 seconds"}))
         .start()
     )
 

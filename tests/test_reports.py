@@ -140,3 +140,105 @@ def test_sampled_search_share_within_bound(spark):
     p = r.sample_fraction
     assert abs(r.n_sampled - p * n) <= 4 * math.sqrt(p * n) + 1
     assert abs(r.share_estimate - s) <= 4 * math.sqrt(s * (1 - s) / (p * n)) + 1 / (p * n)
+
+
+def py_lenient_ms(text):
+    """Lenient log time by the documented rule, in plain Python."""
+    import datetime as dt
+
+    if text is None:
+        return 0
+    m = re.match(r" *([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4}) +([0-9]{1,4}):([0-9]{1,4}):([0-9]{1,4})(?![0-9])", text)
+    if not m:
+        return 0
+    y, mo, d, h, mi, s = (int(g) for g in m.groups())
+    months = y * 12 + mo - 1
+    year, month = divmod(months, 12)
+    if year < 1 or year > 9999:
+        return 0
+    first = dt.datetime(year, month + 1, 1, tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    base = int((first - epoch).total_seconds()) * 1000
+    return base + ((d - 1) * 86400 + h * 3600 + mi * 60 + s) * 1000
+
+
+def test_reject_report_float_and_time_columns(spark):
+    folder = data_dir("odd")
+    raw = read_table(spark, folder, "search_stats_raw").collect()
+    got = {r.column_name: (r.n_null, r.n_invalid) for r in report.search_stats_reject_report(spark, folder).collect()}
+    edge = "".join(map(chr, range(0x21)))
+    for col in ("gmv", "score"):
+        nulls = sum(1 for r in raw if r[col] is None)
+        invalid = sum(1 for r in raw if r[col] is not None and not FLOAT_RE.fullmatch(r[col].strip(edge)))
+        assert got[col] == (nulls, invalid), col
+    nulls = sum(1 for r in raw if r.updated_at is None)
+    invalid = sum(1 for r in raw if r.updated_at is not None and py_lenient_ms(r.updated_at) == 0)
+    assert got["updated_at"] == (nulls, invalid)
+
+
+def test_updated_ms_brute_force(spark):
+    folder = data_dir("odd")
+    got = Counter((r.stat_id, r.updated_ms) for r in report.clean_search_stats(spark, folder).collect())
+    want = Counter((r.stat_id, py_lenient_ms(r.updated_at)) for r in read_table(spark, folder, "search_stats_raw").collect())
+    assert got == want
+
+
+def _guarded_rate(num, den):
+    if den <= 0:
+        return 0.0
+    if num >= den:
+        return 1.0
+    return f32(f32(num) / f32(den))
+
+
+def test_platform_metrics_brute_force(spark):
+    folder = data_dir("odd")
+    sums = defaultdict(lambda: [0, 0, 0, 0])
+    for r in report.cleaned(spark, folder).collect():
+        s = sums[(r.stat_date, r.platform)]
+        s[0] += 1
+        s[1] += r.searches
+        s[2] += r.clicks
+        s[3] += r.orders
+    want = {k: (n, se, cl, od, _guarded_rate(cl, se), _guarded_rate(od, cl)) for k, (n, se, cl, od) in sums.items()}
+    got = {(r.stat_date, r.platform): tuple(r)[2:] for r in report.platform_metrics(spark, folder).collect()}
+    assert got == want
+
+
+def test_query_scores_brute_force(spark):
+    folder = data_dir("odd")
+    per = defaultdict(lambda: ([], []))
+    for r in report.cleaned(spark, folder).collect():
+        scores, gmvs = per[r.query]
+        if math.isfinite(r.score):
+            scores.append(r.score)
+        if math.isfinite(r.gmv):
+            gmvs.append(r.gmv)
+    avg = {q: (f32(sum(s) / len(s)) if s else math.nan) for q, (s, _) in per.items()}
+    total = {q: float(sum(g)) for q, (_, g) in per.items()}
+    finite_avg = [v for v in avg.values() if not math.isnan(v)]
+    s_lo, s_hi = (min(finite_avg), max(finite_avg)) if finite_avg else (math.nan, math.nan)
+    g_lo, g_hi = min(total.values()), max(total.values())
+
+    def norm32(c, lo, hi):
+        if any(math.isnan(x) for x in (c, lo, hi)) or hi <= lo or c <= lo:
+            return 0.0
+        if c >= hi:
+            return 1.0
+        return f32(f32(c - lo) / f32(hi - lo))
+
+    def norm64(c, lo, hi):
+        if hi <= lo or c <= lo:
+            return 0.0
+        if c >= hi:
+            return 1.0
+        return f32((c - lo) / (hi - lo))
+
+    got = {r.query: r for r in report.query_scores_normalized(spark, folder).collect()}
+    assert set(got) == set(per)
+    for q in per:
+        r = got[q]
+        assert (math.isnan(r.avg_score) and math.isnan(avg[q])) or r.avg_score == avg[q], q
+        assert math.isclose(r.total_gmv, total[q], rel_tol=1e-12, abs_tol=1e-9), q
+        assert r.score_norm == norm32(avg[q], s_lo, s_hi), q
+        assert math.isclose(r.gmv_norm, norm64(total[q], g_lo, g_hi), rel_tol=1e-6, abs_tol=1e-7), q

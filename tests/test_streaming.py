@@ -116,3 +116,19 @@ def test_approx_visitors_within_tolerance(spark):
     assert set(got) == set(exact)
     for p, n in exact.items():
         assert abs(got[p] - n) <= 0.05 * n
+
+
+def test_live_topic_tail_lines(spark):
+    folder = data_dir("sf0.001")
+    got = Counter(r.line for r in jobs.live_topic_tail(spark, folder, "web_clicks", "0,1,2").collect())
+    batch = S.clicks(S.classify(read_table(spark, folder, "client_messages"))).where(
+        (F.col("topic") == "web_clicks") & F.col("kafka_partition").isin(0, 1, 2)
+    )
+    assert got == Counter(r.line for r in S.render(batch).collect())
+
+
+def test_console_sink_prints_lines(spark, capfd):
+    stream = S.read_message_table(spark, f"{data_dir('sf0.001')}/client_messages.parquet")
+    q = S.start_console(stream, "pc", trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
