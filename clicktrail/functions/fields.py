@@ -20,8 +20,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_trailing_tabs(line: str | Column) -> Column:
-    """The line without its trailing tab characters."""
-    return F.regexp_replace(_col(line), r"\t+\z", "")
+    """The line without its trailing tab characters (a byte-level trim, no regex)."""
+    return F.rtrim(_col(line), F.lit(TAB))
 
 
 def split_fields(line: str | Column, keep_trailing_empty: bool = True) -> Column:

@@ -23,6 +23,10 @@ LENIENT_TIME_PATTERN = (
     r"^ *([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4}) +([0-9]{1,4}):([0-9]{1,4}):([0-9]{1,4})(?![0-9])"
 )
 
+# The usual time text, digits shown as 0, and the (1-based start, length) of its six numbers.
+CANONICAL_SHAPE = "0000-00-00 00:00:00"
+CANONICAL_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+
 MS_PER_SECOND = 1_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
@@ -39,8 +43,13 @@ def lenient_epoch_millis(text: str | Column) -> Column:
     as plain numbers, so every part may overflow into the next.
     """
     s = F.col(text) if isinstance(text, str) else text
+    # Fast path: text of exactly the canonical shape takes its six numbers from fixed
+    # positions; any other text goes through the lenient pattern. Both feed the same
+    # arithmetic, so the result does not depend on the path.
+    canonical = F.translate(s, "123456789", "000000000") == CANONICAL_SHAPE
+    fixed = F.array(*(F.substring(s, pos, n) for pos, n in CANONICAL_PARTS))
     matched = F.regexp_extract(s, LENIENT_TIME_PATTERN, 0)
-    parts = F.split(F.ltrim(matched), "[- :]+")
+    parts = F.when(canonical, fixed).otherwise(F.split(F.ltrim(matched), "[- :]+"))
 
     def part(i: int) -> Column:
         return F.get(parts, i).try_cast("bigint")

@@ -160,3 +160,15 @@ def test_click_line(spark, page, want):
     df = spark.createDataFrame([("f16", "f7", "f9", "f5", "f3", "f4", page)], "v string, k string, t string, to string, cur string, ref string, page string")
     line = click_line("v", "k", "t", "to", "cur", "ref", page_id="page")
     assert df.select(line).first()[0] == want
+
+
+digits = st.text(alphabet="0123456789", min_size=14, max_size=14)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(digits, min_size=1, max_size=30))
+def test_canonical_fast_path_equals_pattern_path(spark, draws):
+    texts = [f"{d[0:4]}-{d[4:6]}-{d[6:8]} {d[8:10]}:{d[10:12]}:{d[12:14]}" for d in draws]
+    df = spark.createDataFrame([(t, " " + t) for t in texts], "fast string, slow string")
+    for r in df.select(lenient_epoch_millis("fast").alias("a"), lenient_epoch_millis("slow").alias("b")).collect():
+        assert r.a == r.b
