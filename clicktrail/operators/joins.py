@@ -62,7 +62,9 @@ def _bucket_width(before_ms: int, after_ms: int) -> int:
 
 
 def _bucket(ms: Column, width: int) -> Column:
-    return F.floor(ms / F.lit(width)).cast("bigint")
+    # Non-nullable (times are never NULL), so the optimizer adds no not-null filter
+    # that would evaluate the time expression a second time below the join.
+    return F.coalesce(F.floor(ms / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def _bucketed_anchors(
