@@ -40,7 +40,16 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     return df
 
 
+# Lookup tables: a dictionary and a term list, small by nature and never spread.
+LOOKUP_TABLES = frozenset({EVENT_NAMES, WATCH_TERMS})
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Table ``name`` from ``folder``, narrowed to ``columns`` when given."""
+    """Table ``name`` from ``folder``, narrowed to ``columns`` when given.
+
+    Log tables are spread when they scan as too few partitions; lookup tables are
+    read as they are.
+    """
     df = spark.read.parquet(table_path(folder, name))
-    return spread_narrow_input(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return df if name in LOOKUP_TABLES else spread_narrow_input(df)
