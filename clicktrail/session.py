@@ -45,10 +45,11 @@ def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
     return n if n <= max_rows else None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven to be small.
 
-    Beyond the bound the plain DataFrame is returned and the planner falls back to
-    a shuffled join.
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. Beyond the bound the plain
+    DataFrame is returned and the planner falls back to a shuffled join.
     """
-    return F.broadcast(df) if bounded_rows(df, max_rows) is not None else df
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if bounded_rows(df, bound) is not None else df
