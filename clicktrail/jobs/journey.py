@@ -62,7 +62,9 @@ def bounce_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def bounce_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Kept events and bounces merged, ordered by visitor then time text."""
-    merged = J.timeline(kept_events(spark, folder), bounces_of(spark, folder))
+    bounces = bounces_of(spark, folder)
+    kept = J.events_near_bounces(bounces, search_events_of(spark, folder), BEFORE_MS, AFTER_MS)
+    merged = J.timeline(kept, bounces)
     return merged.orderBy("visitor_id", "event_time", *J.EVENT_COLUMNS[2:])
 
 
