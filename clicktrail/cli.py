@@ -81,10 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         platform = S.platform_of(args.platform)
         messages = S.read_topic(spark, args.brokers, args.topic, args.partitions, max_records=args.max_records)
         paths = S.ClickPaths(args.output, args.checkpoints)
-        q = S.start_click_stream(messages, paths, platform, {"processingTime": "0 seconds"})
-        r = S.start_line_render(spark, paths, {"processingTime": "10 seconds"})
-        q.awaitTermination()
-        r.awaitTermination()
+        S.run_click_stream(spark, messages, paths, platform, {"processingTime": "10 seconds"})
     elif args.job == "clean":
         from clicktrail.jobs.report import run_clean_table
 

@@ -329,11 +329,20 @@ def run_click_stream(
     platform: str | None = None,
     trigger: dict | None = None,
 ) -> None:
-    """Normalises and renders until the available messages are consumed (or, with a
-    continuous trigger, until the queries are stopped)."""
+    """Normalises and renders messages.
+
+    With the default trigger both stages consume what is available and stop, one
+    after the other, so the renderer sees every click committed by this run. With
+    a continuous trigger both queries run side by side until they are stopped.
+    """
+    runs_to_end = trigger is None or "availableNow" in trigger or "once" in trigger
     q = start_click_stream(messages, paths, platform, trigger)
-    q.awaitTermination()
+    if runs_to_end:
+        q.awaitTermination()
+        start_line_render(spark, paths, trigger).awaitTermination()
+        return
     r = start_line_render(spark, paths, trigger)
+    q.awaitTermination()
     r.awaitTermination()
 
 

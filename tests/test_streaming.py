@@ -132,3 +132,28 @@ def test_console_sink_prints_lines(spark, capfd):
     q = S.start_console(stream, "pc", trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_continuous_run_renders_while_normalising(spark, scratch):
+    import threading
+
+    folder = data_dir("sf0.001")
+    paths = S.ClickPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    stream = S.read_message_table(spark, f"{folder}/client_messages.parquet")
+    runner = threading.Thread(
+        target=S.run_click_stream, args=(spark, stream, paths, None, {"processingTime": "1 second"}), daemon=True
+    )
+    runner.start()
+    deadline = time.time() + 120
+    want = S.render(S.clicks(S.classify(read_table(spark, folder, "client_messages")))).count()
+    got = 0
+    while time.time() < deadline:
+        if os.path.exists(os.path.join(paths.lines, "_spark_metadata")):
+            got = spark.read.text(paths.lines).count()
+            if got == want:
+                break
+        time.sleep(1)
+    for q in spark.streams.active:
+        q.stop()
+    runner.join(60)
+    assert got == want
