@@ -19,7 +19,7 @@ from clicktrail.functions.render import tab_line
 from clicktrail.functions.text import normal_form
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.operators.aggregates import sorted_value_list, top_k
-from clicktrail.operators.joins import has_match, in_list
+from clicktrail.operators.joins import has_match, in_list, lacks_match
 from clicktrail.plans import journey as J
 from clicktrail.session import broadcast_if_small, fresh_dir
 from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
@@ -98,7 +98,7 @@ def bouncers_without_events(spark: SparkSession, folder: str) -> DataFrame:
     per_visitor = bounces_of(spark, folder).where(F.col("visitor_id") != "").groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("n_bounces")
     )
-    return per_visitor.join(search_events_of(spark, folder).select("visitor_id"), "visitor_id", "left_anti")
+    return lacks_match(per_visitor, search_events_of(spark, folder), "visitor_id")
 
 
 def first_event_after_bounce(spark: SparkSession, folder: str) -> DataFrame:

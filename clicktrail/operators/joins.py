@@ -53,8 +53,22 @@ def lookup(
 
 
 def has_match(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` occurs in ``other`` (a shuffled semi join)."""
-    return df.join(other.select(on), on, "left_semi")
+    """Rows of ``df`` whose ``on`` occurs in ``other`` (a semi join).
+
+    ``other`` is cut to its distinct keys first (partial aggregation collapses a
+    hot key to one row per task). Whether it is then broadcast is left to the
+    planner's size estimate and the adaptive run-time check: proving its size
+    here would cost a full extra pass over ``other``.
+    """
+    return df.join(other.select(on).distinct(), on, "left_semi")
+
+
+def lacks_match(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` occurs nowhere in ``other`` (an anti join).
+
+    As :func:`has_match`, on the distinct keys of ``other``.
+    """
+    return df.join(other.select(on).distinct(), on, "left_anti")
 
 
 def _bucket_width(before_ms: int, after_ms: int) -> int:
