@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.jobs.journey import dictionary_of, named_events_of, search_events_of
-from clicktrail.operators.aggregates import top_k
+from clicktrail.operators.aggregates import match_share, top_k
 from clicktrail.plans import journey as J
 from clicktrail.session import broadcast_if_small, fresh_dir
 from clicktrail.sources.layouts import APP_LOG, BOUNCE_LOG, EVENT_DICTIONARY, parse_lines
@@ -42,12 +42,9 @@ def search_page_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_page_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour, app events and the share that are named search-page events."""
-    named = named_events_of(spark, folder)
+    named = named_events_of(spark, folder).withColumn("hour_start", hour_start_text(lenient_epoch_millis("event_time")))
     search = (F.col("visitor_id") != "") & (F.col("event_name") != "") & J.is_search_page()
-    hourly = named.groupBy(hour_start_text(lenient_epoch_millis("event_time")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(search).alias("n_search")
-    )
-    return hourly.withColumn("search_share", F.col("n_search").cast("double") / F.col("n_lines").cast("double"))
+    return match_share(named, search, by=("hour_start",), n="n_lines", n_match="n_search", share="search_share")
 
 
 def page_event_counts(spark: SparkSession, folder: str) -> DataFrame:
