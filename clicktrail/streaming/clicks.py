@@ -357,7 +357,10 @@ def read_classified(spark: SparkSession, paths: ClickPaths) -> DataFrame:
 
 def _append_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        # One folder per micro-batch: readers prune batches older than a snapshot.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(path)
 
     return write
 
@@ -374,11 +377,45 @@ def start_running_aggregate(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def latest_rows(spark: SparkSession, output: str, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """Per key, the values from the newest batch that updated it."""
-    df = spark.read.parquet(output)
-    position = F.col("batch_id")
-    return df.groupBy(*keys).agg(*(F.max_by(v, position).alias(v) for v in values))
+def latest_rows(
+    spark: SparkSession, output: str, keys: tuple[str, ...], values: tuple[str, ...], snapshot: str | None = None
+) -> DataFrame:
+    """Per key, the values from the newest batch that updated it.
+
+    With a ``snapshot`` written by :func:`compact_running_aggregate`, only the
+    batches after the one it covers are read (pruned by their folders) and
+    combined with it, so readers never rescan the whole update history.
+    """
+    updates = spark.read.parquet(output)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.select(F.max("batch_id")).scalar()
+        updates = base.unionByName(updates.where(F.col("batch_id") > covered).select(*base.columns))
+    return updates.groupBy(*keys).agg(*(F.max_by(v, F.col("batch_id")).alias(v) for v in values))
+
+
+def compact_running_aggregate(
+    spark: SparkSession,
+    output: str,
+    keys: tuple[str, ...],
+    values: tuple[str, ...],
+    snapshot_out: str,
+    previous: str | None = None,
+) -> str:
+    """Writes the latest value per key, with the last batch id it covers, as a new snapshot.
+
+    Later reads pass the snapshot to :func:`latest_rows`. Nothing is deleted: the
+    older update folders stay in place and are simply no longer read.
+    """
+    merged = spark.read.parquet(output)
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        covered = base.select(F.max("batch_id")).scalar()
+        merged = base.unionByName(merged.where(F.col("batch_id") > covered).select(*base.columns))
+    latest = merged.groupBy(*keys).agg(*(F.max_by(v, F.col("batch_id")).alias(v) for v in values))
+    last = merged.select(F.max("batch_id")).scalar()
+    latest.select(*keys, *values, last.alias("batch_id")).write.mode("errorifexists").parquet(snapshot_out)
+    return snapshot_out
 
 
 def visitor_click_counts(click_rows: DataFrame) -> DataFrame:

@@ -157,3 +157,26 @@ def test_continuous_run_renders_while_normalising(spark, scratch):
         q.stop()
     runner.join(60)
     assert got == want
+
+
+def test_compacted_running_counts_match_batch(spark, scratch):
+    folder = data_dir("sf0.001")
+    feed = os.path.join(scratch, "feed")
+    updates, ck = os.path.join(scratch, "updates"), os.path.join(scratch, "ck")
+    messages = read_table(spark, folder, "client_messages")
+    slot = F.pmod(F.xxhash64("topic", "kafka_partition", "kafka_offset"), F.lit(2))
+    keys, values = ("platform", "kind", "visitor_id"), ("n_clicks",)
+    snapshot = None
+    for i in range(2):
+        messages.where(slot == i).write.parquet(f"{feed}/slice-{i}")
+        stream = S.read_message_table(spark, f"{feed}/*")
+        S.start_running_aggregate(S.visitor_click_counts(S.clicks(S.classify(stream))), updates, ck).awaitTermination()
+        if i == 0:
+            snapshot = S.compact_running_aggregate(spark, updates, keys, values, os.path.join(scratch, "snap0"))
+    got = {(r.platform, r.kind): (r.n_clicks, r.n_visitors) for r in S.kind_counts(S.latest_rows(spark, updates, keys, values, snapshot)).collect()}
+    batch = S.clicks(S.classify(messages))
+    want = {
+        (r.platform, r.kind): (r.n, r.v)
+        for r in batch.groupBy("platform", "kind").agg(F.count("*").alias("n"), F.count_distinct("visitor_id").alias("v")).collect()
+    }
+    assert got == want
