@@ -13,6 +13,7 @@ def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def counts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct key of either copy, its line count in each copy (one shuffle)."""
     return D.snapshot_counts(*_lines(spark, folder))
 
 
@@ -27,28 +28,35 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_old_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Every old line whose key the new copy lacks entirely, copies kept."""
     return D.old_only(counts_of(spark, folder))
 
 
 def snapshot_new_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Every new line whose key the old copy lacks entirely, copies kept."""
     return D.new_only(counts_of(spark, folder))
 
 
 def snapshot_union_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct comparison keys found in either copy."""
     return D.union_of_keys(counts_of(spark, folder))
 
 
 def snapshot_common_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct comparison keys found in both copies."""
     return D.common_of_keys(counts_of(spark, folder))
 
 
 def snapshot_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose number of lines differs between the copies, with both counts."""
     return D.count_mismatches(counts_of(spark, folder))
 
 
 def snapshot_diff_by_ad(spark: SparkSession, folder: str) -> DataFrame:
+    """Line and difference counts per ad id."""
     return D.summary_by_ad(counts_of(spark, folder))
 
 
 def snapshot_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys occurring on two or more lines within one copy, with the number of lines."""
     return D.duplicate_keys(D.both_comparison_keys(*_lines(spark, folder)))

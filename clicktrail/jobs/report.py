@@ -11,6 +11,7 @@ from clicktrail.sources.tables import SEARCH_STATS_RAW, read_table
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed report, as a plan (not written)."""
     return C.clean_table(read_table(spark, folder, SEARCH_STATS_RAW), C.SEARCH_STATS_RULES)
 
 
@@ -32,12 +33,15 @@ def search_stats_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters per query scored with the guarded rate, difference, quotient and min-max score."""
     return M.query_metrics(cleaned(spark, folder))
 
 
 def platform_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counters per platform with guarded click-through and conversion rates."""
     return M.platform_metrics(cleaned(spark, folder))
 
 
 def query_scores_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean finite score and total finite gmv per query, each min-max scored across queries."""
     return M.query_scores(cleaned(spark, folder))
