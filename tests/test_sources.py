@@ -100,3 +100,25 @@ def test_row_counts_and_reuse(spark):
         got = {r.source: r.n_rows for r in row_counts(a=kept, b=b).collect()}
     assert got == {"a": 5, "b": 3}
     assert not a.is_cached
+
+
+def test_last_line_wins_when_files_are_read_in_many_splits(spark, scratch):
+    folder = os.path.join(scratch, "dict")
+    os.makedirs(folder)
+    first = [f"{4000 + i % 7}\tname{i}" for i in range(400)]
+    second = [f"{4000 + i % 5}\tlater{i}" for i in range(300)]
+    _write(os.path.join(folder, "part-0"), first)
+    _write(os.path.join(folder, "part-1"), second)
+    want = {}
+    for line in first + second:
+        code, name = line.split("\t")
+        want[code] = name
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = read_ordered_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        got = {r.event_code: r.event_name for r in event_dictionary(lines, ("file", "block", "line_no")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert got == want
