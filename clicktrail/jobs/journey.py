@@ -18,7 +18,7 @@ from clicktrail.functions.measures import rate
 from clicktrail.functions.render import tab_line
 from clicktrail.functions.text import normal_form
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
-from clicktrail.operators.aggregates import sorted_value_list, top_k
+from clicktrail.operators.aggregates import distinct_keys, sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list, lacks_match
 from clicktrail.plans import journey as J
 from clicktrail.session import broadcast_if_small, fresh_dir
@@ -48,7 +48,7 @@ def search_events_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def watched_bounces(spark: SparkSession, folder: str) -> DataFrame:
     """Bounces on watched terms, ordered by query, visitor and time text."""
-    return bounces_of(spark, folder).orderBy("query", "visitor_id", "event_time")
+    return J.order_bounces(bounces_of(spark, folder))
 
 
 def kept_events(spark: SparkSession, folder: str, before_ms: int = BEFORE_MS, after_ms: int = AFTER_MS) -> DataFrame:
@@ -57,20 +57,19 @@ def kept_events(spark: SparkSession, folder: str, before_ms: int = BEFORE_MS, af
 
 def bounce_context(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct search-page events near watched bounces, ordered by all eight columns."""
-    return J.context(kept_events(spark, folder)).orderBy(*J.EVENT_COLUMNS)
+    return J.order_context(J.context(kept_events(spark, folder)))
 
 
 def bounce_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Kept events and bounces merged, ordered by visitor then time text."""
     bounces = bounces_of(spark, folder)
     kept = J.events_near_bounces(bounces, search_events_of(spark, folder), BEFORE_MS, AFTER_MS)
-    merged = J.timeline(kept, bounces)
-    return merged.orderBy("visitor_id", "event_time", *J.EVENT_COLUMNS[2:])
+    return J.order_timeline(J.timeline(kept, bounces))
 
 
 def bouncing_visitor_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct visitors with a watched bounce ('' counts as one)."""
-    return bounces_of(spark, folder).agg(F.count_distinct("visitor_id").alias("n_visitors"))
+    return distinct_keys(bounces_of(spark, folder), "visitor_id", "n_visitors")
 
 
 def visitor_bounce_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,11 +291,11 @@ def run_bounce_journey(
     bounces = J.watched_bounces(bounce_lines, terms).checkpoint(eager=True)
     events = J.search_page_events(J.named_app_events(app_lines, dictionary))
     kept = J.events_near_bounces(bounces, events, before_ms, after_ms).checkpoint(eager=True)
-    ctx = J.context(kept).orderBy(*J.EVENT_COLUMNS)
-    merged = J.timeline(kept, bounces).orderBy("visitor_id", "event_time", *J.EVENT_COLUMNS[2:])
+    ctx = J.order_context(J.context(kept))
+    merged = J.order_timeline(J.timeline(kept, bounces))
     written = write_run(
         {
-            "": bounces.orderBy("query", "visitor_id", "event_time").select(tab_line("query", "visitor_id", "event_time")),
+            "": J.order_bounces(bounces).select(tab_line("query", "visitor_id", "event_time")),
             "res": ctx.select(tab_line(*J.EVENT_COLUMNS)),
             "merge": merged.select(tab_line(*J.EVENT_COLUMNS)),
         },
@@ -310,6 +309,6 @@ def run_bounce_journey(
         "event_dictionary": dictionary_lines.count(),
         "app_log": int(app_seen.get["n"]),
     }
-    n_visitors = bounces.agg(F.count_distinct("visitor_id")).first()[0]
+    n_visitors = distinct_keys(bounces, "visitor_id", "n").first()[0]
     return JourneyResult(ctx, written[""], written["res"], written["merge"], counts, int(n_visitors))
 

@@ -40,6 +40,11 @@ def sorted_value_list(df: DataFrame, key: str, value: str, name: str) -> DataFra
     return gathered.select(key, expanded.alias(name))
 
 
+def distinct_keys(df: DataFrame, key: str, name: str = "n_keys") -> DataFrame:
+    """Exact number of distinct ``key`` values (the empty string counts as one), as one row."""
+    return df.agg(F.count_distinct(key).alias(name))
+
+
 def row_counts(**inputs: DataFrame) -> DataFrame:
     """Rows of each named input, counted in one job: (source, n_rows)."""
     tagged = None

@@ -83,6 +83,28 @@ def watched_bounces(bounce_lines: DataFrame, watch_terms: DataFrame, term: str =
     return watched.select("query", "visitor_id", "event_time")
 
 
+def order_bounces(bounces: DataFrame) -> DataFrame:
+    """Bounces in output order: query, visitor, time text (all compared as strings)."""
+    return bounces.orderBy("query", "visitor_id", "event_time")
+
+
+def order_timeline(rows: DataFrame) -> DataFrame:
+    """Event-shaped rows by visitor then time text; ties broken by the other columns."""
+    return rows.orderBy("visitor_id", "event_time", *EVENT_COLUMNS[2:])
+
+
+def order_context(rows: DataFrame) -> DataFrame:
+    """Event-shaped rows by all eight columns, as the rendered lines sort."""
+    return rows.orderBy(*EVENT_COLUMNS)
+
+
+def read_event_dictionary(spark, path: str | list[str]) -> DataFrame:
+    """The dictionary files at ``path`` resolved to one name per code, in file order."""
+    from clicktrail.sources.lines import read_ordered_lines
+
+    return event_dictionary(read_ordered_lines(spark, path), ("file", "block", "line_no"))
+
+
 def with_bounce_ms(bounces: DataFrame) -> DataFrame:
     return bounces.withColumn("bounce_ms", lenient_epoch_millis("event_time"))
 

@@ -74,6 +74,12 @@ EVENT_DICTIONARY = Layout(
 )
 
 
+def require_width(df: DataFrame, layout: Layout, line: str = "line") -> DataFrame:
+    """Lines of ``df`` whose width the layout accepts, other columns unchanged."""
+    counted = with_field_count(df, layout, line, "_n_fields")
+    return counted.where(layout.accepts(F.col("_n_fields"))).drop("_n_fields")
+
+
 def with_field_count(df: DataFrame, layout: Layout, line: str = "line", name: str = "n_fields") -> DataFrame:
     """Adds the line's field count under ``layout``'s split rule."""
     return df.withColumn(name, field_count(F.col(line), layout.keep_trailing_empty))

@@ -122,3 +122,13 @@ def test_last_line_wins_when_files_are_read_in_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
     assert got == want
+
+
+def test_require_width_and_dictionary_reader(spark, scratch):
+    from clicktrail.plans.journey import read_event_dictionary
+    from clicktrail.sources.layouts import EVENT_DICTIONARY, require_width
+
+    df = spark.createDataFrame([("a\tb",), ("a",), ("a\tb\tc",)], "line string")
+    assert [r.line for r in require_width(df, EVENT_DICTIONARY).collect()] == ["a\tb"]
+    path = _write(os.path.join(scratch, "d.txt"), ["1\tx", "1\ty", "2\t"])
+    assert {r.event_code: r.event_name for r in read_event_dictionary(spark, path).collect()} == {"1": "y", "2": ""}
