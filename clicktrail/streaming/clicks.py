@@ -16,9 +16,10 @@ checkpoints, a restart resumes after the last committed batch and nothing is
 written twice or skipped.
 
 Running aggregates (counts per kind, distinct visitors) are streaming
-aggregations whose updated rows are appended per micro-batch with the batch id;
-readers keep the latest value per key, so a batch that is replayed after a
-failure leaves the result unchanged.
+aggregations whose updated rows are appended per micro-batch, one folder per
+batch id; readers keep the latest value per key, so a batch that is replayed
+after a failure leaves the result unchanged. A compaction step writes the latest
+values as a snapshot, after which readers only read newer batch folders.
 """
 
 from __future__ import annotations
