@@ -180,3 +180,21 @@ def test_compacted_running_counts_match_batch(spark, scratch):
         for r in batch.groupBy("platform", "kind").agg(F.count("*").alias("n"), F.count_distinct("visitor_id").alias("v")).collect()
     }
     assert got == want
+
+
+def test_broker_records_map_to_message_columns(spark):
+    # Records shaped like the broker source's rows; the values are made up for the test.
+    import datetime as dt
+
+    rows = [
+        (None, message(17).encode(), "web_clicks", 3, 42, dt.datetime(2026, 5, 11, 1, 2, 3), 0),
+        (None, None, "web_clicks", 3, 43, dt.datetime(2026, 5, 11, 1, 2, 4), 0),
+    ]
+    raw = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    messages = S.from_broker_columns(raw)
+    assert messages.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"]
+    classified = S.classify(messages)
+    assert [r.line for r in S.render(S.clicks(classified)).collect()] == ["f16|f7|f9|to: f5|cur: f3|refer: f4"]
+    assert [(r.kafka_offset, r.reason) for r in S.quarantine(classified).collect()] == [(43, "null")]
