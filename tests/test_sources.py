@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from clicktrail.functions.render import tab_line
 from clicktrail.operators.aggregates import row_counts
