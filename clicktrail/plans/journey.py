@@ -20,7 +20,7 @@ empty visitor survives as a bounce and simply never matches an event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.measures import rate
@@ -28,6 +28,7 @@ from clicktrail.functions.times import lenient_epoch_millis
 from clicktrail.operators.aggregates import last_per_key
 from clicktrail.operators.joins import anchor_event_pairs, in_list, lookup, near_anchor
 from clicktrail.sources.layouts import APP_LOG, BOUNCE_LOG, EVENT_DICTIONARY, parse_lines
+from clicktrail.sources.lines import read_ordered_lines
 
 EVENT_COLUMNS = (
     "visitor_id",
@@ -98,10 +99,8 @@ def order_context(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*EVENT_COLUMNS)
 
 
-def read_event_dictionary(spark, path: str | list[str]) -> DataFrame:
+def read_event_dictionary(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The dictionary files at ``path`` resolved to one name per code, in file order."""
-    from clicktrail.sources.lines import read_ordered_lines
-
     return event_dictionary(read_ordered_lines(spark, path), ("file", "block", "line_no"))
 
 
