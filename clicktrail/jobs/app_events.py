@@ -63,7 +63,7 @@ def hot_visitors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     # The total (empty visitors included) comes from the same per-visitor counts, so
     # the log is scanned and shuffled once.
     total = per_visitor.select(F.sum("n_lines")).scalar()
-    top = top_k(per_visitor.where(F.col("visitor_id") != ""), "n_lines", "visitor_id", k)
+    top = top_k(per_visitor, "n_lines", "visitor_id", k, skip_key="")
     return top.select("rank", "visitor_id", "n_lines", (F.col("n_lines").cast("double") / total.cast("double")).alias("share"))
 
 

@@ -171,7 +171,7 @@ def top_bouncing_visitors(spark: SparkSession, folder: str, k: int = 20) -> Data
     bounces = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line")).where(J.is_bounce("bounce"))
     per_visitor = bounces.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n_bounces"))
     total = per_visitor.select(F.sum("n_bounces")).scalar()
-    top = top_k(per_visitor.where(F.col("visitor_id") != ""), "n_bounces", "visitor_id", k)
+    top = top_k(per_visitor, "n_bounces", "visitor_id", k, skip_key="")
     return top.select(
         "rank", "visitor_id", "n_bounces", (F.col("n_bounces").cast("double") / total.cast("double")).alias("share")
     )

@@ -16,14 +16,21 @@ def last_per_key(df: DataFrame, key: str, value: str, order: tuple[str, ...]) ->
     return df.groupBy(key).agg(F.max_by(F.col(value), position).alias(value))
 
 
-def top_k(df: DataFrame, count_col: str, key: str, k: int, rank: str = "rank") -> DataFrame:
+def top_k(
+    df: DataFrame, count_col: str, key: str, k: int, rank: str = "rank", skip_key: str | None = None
+) -> DataFrame:
     """The ``k`` rows with the largest ``count_col``, ties by ``key`` ascending, ranked 1..k.
 
     The limit is planned as a per-partition top-k and one merge of k rows per
-    partition; the rank is then numbered over at most k rows.
+    partition; the rank is then numbered over at most k rows. Rows whose key is
+    ``skip_key`` are ranked last and dropped after the limit, which keeps ``df``
+    itself unfiltered, so another use of the same aggregate shares its shuffle.
     """
     ordering = (F.col(count_col).desc(), F.col(key).asc())
-    top = df.orderBy(*ordering).limit(k)
+    if skip_key is None:
+        top = df.orderBy(*ordering).limit(k)
+    else:
+        top = df.orderBy((F.col(key) == skip_key).asc(), *ordering).limit(k).where(F.col(key) != skip_key)
     return top.select(F.row_number().over(Window.orderBy(*ordering)).alias(rank), *df.columns)
 
 
