@@ -21,7 +21,7 @@ from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.operators.aggregates import distinct_keys, sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list, lacks_match
 from clicktrail.plans import journey as J
-from clicktrail.session import broadcast_if_small, fresh_dir
+from clicktrail.session import broadcast_if_small, checkpointed, fresh_dir
 from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
 from clicktrail.sources.lines import read_lines, read_ordered_lines, read_watchlist, write_run
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, WATCH_TERMS, read_table
@@ -288,9 +288,9 @@ def run_bounce_journey(
     dictionary = J.event_dictionary(dictionary_lines, ("file", "block", "line_no"))
 
     # Each log is scanned once: its line count is observed during the checkpoint that parses it.
-    bounces = J.watched_bounces(bounce_lines, terms).checkpoint(eager=True)
+    bounces = checkpointed(J.watched_bounces(bounce_lines, terms))
     events = J.search_page_events(J.named_app_events(app_lines, dictionary))
-    kept = J.events_near_bounces(bounces, events, before_ms, after_ms).checkpoint(eager=True)
+    kept = checkpointed(J.events_near_bounces(bounces, events, before_ms, after_ms))
     ctx = J.order_context(J.context(kept))
     merged = J.order_timeline(J.timeline(kept, bounces))
     written = write_run(

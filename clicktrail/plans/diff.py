@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.render import tab_line
 from clicktrail.operators.sets import common_keys, diff_summary, key_counts, only_in, union_keys
+from clicktrail.session import checkpointed
 from clicktrail.sources.layouts import AD_LOG, parse_lines
 from clicktrail.sources.lines import read_lines, write_if_nonempty
 
@@ -105,7 +106,7 @@ def run_snapshot_diff(
     creates no folder. Existing output folders are never overwritten.
     """
     counts = snapshot_counts(read_lines(spark, old_path), read_lines(spark, new_path))
-    counts = counts.checkpoint(eager=True)
+    counts = checkpointed(counts)
     result = summary(counts)
     row = result.first()
     values = {c: int(row[c]) for c in SUMMARY_COLUMNS}

@@ -1,9 +1,10 @@
 """Grouped metrics: counters per group scored with guarded measures.
 
-Counters are summed per group in one partial-then-final aggregation. Min-max
-bounds across groups are scalar subqueries over the grouped result: Spark runs
-them once and inlines the values, so no row is joined or moved to one partition
-to apply them.
+Counters are summed per group in one partial-then-final aggregation, and the
+per-group table is checkpointed in the shared checkpoint folder: the raw
+report is read once, and the min-max bounds (scalar subqueries Spark runs once
+and inlines) and the scores read the small checkpointed table. No row is joined
+or moved to one partition to apply the bounds.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.measures import difference, min_max_score, min_max_score_float, quotient, rate
+from clicktrail.session import checkpointed
 
 
 def query_metrics(clean: DataFrame) -> DataFrame:
     """Per query: summed searches, bounces and clicks, scored with the guarded measures."""
-    sums = clean.groupBy("query").agg(
-        F.sum(F.col("searches").cast("bigint")).alias("searches"),
-        F.sum(F.col("bounces").cast("bigint")).alias("bounces"),
-        F.sum(F.col("clicks").cast("bigint")).alias("clicks"),
+    sums = checkpointed(
+        clean.groupBy("query").agg(
+            F.sum(F.col("searches").cast("bigint")).alias("searches"),
+            F.sum(F.col("bounces").cast("bigint")).alias("bounces"),
+            F.sum(F.col("clicks").cast("bigint")).alias("clicks"),
+        )
     )
     low = sums.select(F.min("searches")).scalar()
     high = sums.select(F.max("searches")).scalar()
@@ -62,13 +66,17 @@ def _finite(c: str) -> F.Column:
 
 def query_scores(clean: DataFrame) -> DataFrame:
     """Per query: mean finite score and total finite gmv, each min-max scored across queries."""
-    per_query = clean.groupBy("query").agg(
-        F.avg(F.when(_finite("score"), F.col("score").cast("double"))).alias("_avg"),
-        F.coalesce(F.sum(F.when(_finite("gmv"), F.col("gmv").cast("double"))), F.lit(0.0)).alias("total_gmv"),
-    ).select(
-        "query",
-        F.coalesce(F.col("_avg").cast("float"), F.lit(float("nan")).cast("float")).alias("avg_score"),
-        "total_gmv",
+    per_query = checkpointed(
+        clean.groupBy("query")
+        .agg(
+            F.avg(F.when(_finite("score"), F.col("score").cast("double"))).alias("_avg"),
+            F.coalesce(F.sum(F.when(_finite("gmv"), F.col("gmv").cast("double"))), F.lit(0.0)).alias("total_gmv"),
+        )
+        .select(
+            "query",
+            F.coalesce(F.col("_avg").cast("float"), F.lit(float("nan")).cast("float")).alias("avg_score"),
+            "total_gmv",
+        )
     )
     not_nan_score = F.when(~F.isnan("avg_score"), F.col("avg_score"))
     score_low = per_query.select(F.min(not_nan_score)).scalar()

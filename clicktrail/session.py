@@ -31,6 +31,16 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut.
+
+    Later reads of the result scan the checkpoint instead of recomputing it, and
+    a lost executor never sends the work back to the raw inputs.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the working folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"

@@ -56,11 +56,18 @@ def test_interval_join_is_keyed_on_visitor_and_bucket(spark):
 
 
 def test_report_scan_reads_only_used_columns(spark):
-    df = report.query_metrics(spark, data_dir("sf0.001"))
-    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    df = report.platform_metrics(spark, data_dir("sf0.001"))
+    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     assert scans
     for line in scans:
-        assert "score" not in line and "gmv" not in line and "dwell_ms" not in line, line
+        for unused in ("score", "gmv", "dwell_ms", "updated_at", "query", "bounces"):
+            assert unused not in line, line
+
+
+def test_scored_metrics_read_the_checkpointed_aggregate(spark):
+    # The per-query sums are materialised once; bounds and scores read them, not the raw report.
+    plan = plan_text(report.query_metrics(spark, data_dir("sf0.001")))
+    assert "FileScan parquet" not in plan
 
 
 def test_diff_counts_in_one_shuffle_of_the_keys(spark):
