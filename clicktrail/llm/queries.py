@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import language, mixing, packing, quality_model, quality_rules, web_archive
+from clicktrail.llm import fingerprints, language, mixing, packing, personal_data, quality_model, quality_rules, web_archive
 from clicktrail.llm.tables import corpus_table
 from clicktrail.session import fresh_dir
 
@@ -65,3 +65,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("held_out", F.coalesce(held_out(4, 2), F.lit(False))).select(
         "doc_id", "held_out", "lang_pred", "score", "languages"
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document."""
+    docs = corpus_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(spark))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_PATTERNS]
+    base, spans = (personal_data.span_list(F.col(name)) for name in ("base", "spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and their likeness."""
+    found = fingerprints.successor_likeness(corpus_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"), "near_edited", "near_next",
+    )
