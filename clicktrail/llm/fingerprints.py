@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.quality_rules import WORD, let
-from clicktrail.llm.tables import stored
 
 SHINGLE_WORDS = 5
 HASH_RANGE = 1 << 32
@@ -51,23 +50,46 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """Each document (``doc_id``, ``mark``) with its length and the document before it.
+def id_ranges(docs: DataFrame, rows_per_range: int = 2_000) -> Column:
+    """Number of the range of ids that ``doc_id`` lies in; ranges ascend and hold about equally many rows.
 
-    Documents follow each other by id, equal ids by the hash of their texts, and the first
-    follows the last. Rows repeated whole are one document.
+    At most 1,024 percentiles of the ids are cut evenly into more ranges as the table grows.
     """
-    keys = docs.select("doc_id", "mark", "n_chars").distinct()
-    ranged = keys.repartitionByRange("doc_id", "mark").select("*", F.spark_partition_id().alias("part"))
-    ranged = stored(ranged, "ordered-ids")
-    me = F.struct("doc_id", "mark", "n_chars")
-    inside = Window.partitionBy("part").orderBy("doc_id", "mark")
-    # One row per part: the last document of the part before, or of the last part for the first.
-    ends = ranged.groupBy("part").agg(F.max(me).alias("last"))
-    across = Window.orderBy("part")
-    final = F.max_by("last", "part").over(Window.partitionBy())
-    ends = ends.select("part", F.coalesce(F.lag("last").over(across), final).alias("carried"))
-    return ranged.withColumn("own", F.lag(me).over(inside)).join(ends, "part").select("doc_id", "mark", F.coalesce("own", "carried").alias("previous"))
+    ranges = docs.count() // rows_per_range + 1
+    cuts = min(ranges, 1024)
+    each = -(-ranges // cuts)
+    percents = F.array(*(F.lit(i / cuts) for i in range(cuts + 1)))
+    bounds = docs.agg(F.percentile_approx("doc_id", percents, 10_000)).first()[0] or [0, 0]
+    # Two short searches instead of one long one.
+    rows = [bounds[i : i + 32] for i in range(0, len(bounds), 32)]
+    doc_id = F.coalesce(F.col("doc_id"), F.lit(bounds[0]))
+
+    def last_below(values: Column) -> Column:
+        return F.greatest(F.size(F.filter(values, lambda x: x <= doc_id)) - 1, F.lit(0))
+
+    table = F.array(*(F.array(*map(F.lit, row)) for row in rows))
+    row = last_below(F.array(*(F.lit(row[0]) for row in rows)))
+    cut = row * 32 + last_below(F.get(table, row))
+    low, high = (F.get(F.array(*map(F.lit, bounds)), F.least(at, F.lit(cuts))) for at in (cut, cut + 1))
+    inner = F.floor((doc_id - low) / F.greatest(high - low, F.lit(1)) * each)
+    return cut.cast("long") * each + F.least(F.greatest(inner, F.lit(0)), F.lit(each - 1))
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with the text of the next row by id as ``next_text``.
+
+    Rows of one id follow the hash of their texts, and the first row follows the last. Each
+    text is shuffled once, to its range of ids; only the first text of every range crosses over.
+    """
+    docs = docs.withColumns({"range": id_ranges(docs), "mark": F.xxhash64("text")})
+    order = Window.partitionBy("range").orderBy("doc_id", "mark")
+    firsts = docs.groupBy("range").agg(F.min_by("text", F.struct("doc_id", "mark")).alias("first_text"))
+    numbers = docs.select("range").distinct()
+    following = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
+    crossing = numbers.select(F.col("range").alias("left"), following.alias("range")).join(firsts, "range")
+    crossing = crossing.select(F.col("left").alias("range"), "first_text")
+    inside = docs.withColumn("next_text", F.lead("text").over(order))
+    return inside.join(crossing, "range").select("doc_id", "text", F.coalesce("next_text", "first_text").alias("next_text"))
 
 
 def successor_likeness(docs: DataFrame) -> DataFrame:
@@ -78,18 +100,20 @@ def successor_likeness(docs: DataFrame) -> DataFrame:
     ``edited_sha256``, both sketches and the two likenesses, a row for each row of ``docs``.
     Null texts are empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("mark"), F.length(text).alias("n_chars"))
-    known = docs.join(neighbours(docs).withColumnsRenamed({"doc_id": "id", "mark": "own_mark"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("own_mark")))
-    # What a document gives to the one before it.
-    given = known.dropDuplicates(["doc_id", "mark"]).select(
-        F.col("previous.doc_id").alias("to_id"), F.col("previous.mark").alias("to_mark"),
-        F.left("text", F.floor(F.col("previous.n_chars") / 2).cast("int")).alias("head"), sketch(F.col("text")).alias("next_sketch"),
+    pairs = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.left("text", n - half), F.left("next_text", half))
+    sketches = F.struct(
+        sketch(F.col("text")).alias("own"), sketch(F.col("next_text")).alias("next"),
+        let(edited, lambda e: F.struct(F.sha2(e, 256).alias("sha"), sketch(e).alias("sketch"))).alias("edited"),
     )
-    pairs = docs.join(given, F.col("doc_id").eqNullSafe(F.col("to_id")) & (F.col("mark") == F.col("to_mark")))
-    edited = F.concat(F.left("text", F.col("n_chars") - F.floor(F.col("n_chars") / 2).cast("int")), F.col("head"))
-    both = F.struct(sketch(F.col("text")).alias("own"), let(edited, lambda e: F.struct(F.sha2(e, 256).alias("sha"), sketch(e).alias("sketch"))).alias("edited"))
-    return pairs.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "next_sketch", let(both, lambda x: F.struct(
-        x["edited"]["sha"].alias("edited_sha256"), x["own"].alias("sketch"), x["edited"]["sketch"].alias("edited_sketch"),
-        containment(x["own"], x["edited"]["sketch"]).alias("near_edited"), containment(x["own"], F.col("next_sketch")).alias("near_next"),
-    )).alias("x")).select("doc_id", "n_chars", "x.*")
+
+    def compared(x: Column) -> Column:
+        own, changed = x["own"], x["edited"]["sketch"]
+        return F.struct(
+            x["edited"]["sha"].alias("edited_sha256"), own.alias("sketch"), changed.alias("edited_sketch"),
+            containment(own, changed).alias("near_edited"), containment(own, x["next"]).alias("near_next"),
+        )
+
+    return pairs.select("doc_id", n.cast("long").alias("n_chars"), let(sketches, compared).alias("x")).select("doc_id", "n_chars", "x.*")
