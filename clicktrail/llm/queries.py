@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import fingerprints, language, mixing, packing, personal_data, quality_model, quality_rules, web_archive
+from clicktrail.llm import fingerprints, language, mixing, packing, personal_data, quality_model, quality_rules, repeated_passages, similarity_join, web_archive
 from clicktrail.llm.tables import corpus_table
 from clicktrail.session import fresh_dir
 
@@ -84,3 +84,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 80% of their five-word shingles."""
+    return similarity_join.similarity_classes(corpus_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    left = repeated_passages.remove_repeats(corpus_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
