@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.text_arrays import LOWER, padded, text_chunks, window_buckets
@@ -48,13 +48,12 @@ def _letter_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageModel:
     """Learns from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Of each language, the ``rows_per_language`` ids with the smallest hash are used with
-    their whole texts. Rows without a text or language teach nothing.
+    Of each language, about ``rows_per_language`` rows, chosen by the hash of their ids, are
+    used with their whole texts. Rows without a text or language teach nothing.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
-    chosen = chosen.where(F.col("nth") <= rows_per_language).select("doc_id", "lang").distinct()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    sample = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("rows")) < rows_per_language).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -73,8 +72,6 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> Langua
                 [pa.array([lang] * len(at)), pa.array(at), pa.array(counts[at])], names=["lang", "bucket", "n"]
             )
 
-    # rows_per_language ids of each language: small enough to send to every task.
-    sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang")
     counts = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     # At most 2**BITS rows for each language.
     rows = counts.toArrow()
@@ -121,6 +118,34 @@ def language_shares(likelihood: np.ndarray, counts: np.ndarray, rounds: int = 6)
     return best, full
 
 
+def _infer(known: LanguageModel, texts: pa.Array, lettered: np.ndarray) -> tuple[list[str], np.ndarray, list[list[tuple[str, float]]]]:
+    """Main language, its score and the selected set of every text."""
+    lang = [UNKNOWN] * len(texts)
+    score = np.zeros(len(texts))
+    sets: list[list[tuple[str, float]]] = [[] for _ in lang]
+    for first, end, data, offsets in text_chunks(texts):
+        buckets, starts, ends, ranges = _letter_windows(data, offsets)
+        counts = np.diff(ranges[: end - first + 1])
+        rows = np.flatnonzero((counts > 0) & lettered[first:end])
+        if not len(rows) or not known.languages:
+            continue
+        bounds = np.stack([starts, ends], axis=1).ravel()
+        fit = np.add.reduceat(known.scores[buckets], bounds)[::2] / WIDTH
+        fit = fit[np.repeat(np.isin(np.arange(end - first), rows), counts)]
+        likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
+        chosen, full = language_shares(likelihood, counts[rows])
+        top = np.where(chosen > 0, full + 1, 0).argmax(axis=1)
+        for k, row in enumerate((rows + first).tolist()):
+            lang[row] = known.languages[top[k]]
+            score[row] = min(float(full[k, top[k]]), 1.0)
+            sets[row] = [(known.languages[j], float(chosen[k, j])) for j in np.flatnonzero(chosen[k])]
+    return lang, score, sets
+
+
+def _has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``languages`` (the selected set with its shares).
 
@@ -130,35 +155,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shipped.value
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-            lang = [UNKNOWN] * len(batch)
-            score = np.zeros(len(batch))
-            sets: list[list[tuple[str, float]]] = [[] for _ in lang]
-            for first, end, data, offsets in text_chunks(batch.column("text")):
-                buckets, starts, ends, ranges = _letter_windows(data, offsets)
-                counts = np.diff(ranges[: end - first + 1])
-                rows = np.flatnonzero((counts > 0) & lettered[first:end])
-                if not len(rows) or not known.languages:
-                    continue
-                bounds = np.stack([starts, ends], axis=1).ravel()
-                fit = np.add.reduceat(known.scores[buckets], bounds)[::2] / WIDTH
-                fit = fit[np.repeat(np.isin(np.arange(end - first), rows), counts)]
-                likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
-                chosen, full = language_shares(likelihood, counts[rows])
-                top = np.where(chosen > 0, full + 1, 0).argmax(axis=1)
-                for k, row in enumerate((rows + first).tolist()):
-                    lang[row] = known.languages[top[k]]
-                    score[row] = min(float(full[k, top[k]]), 1.0)
-                    sets[row] = [(known.languages[j], float(chosen[k, j])) for j in np.flatnonzero(chosen[k])]
+            lang, score, sets = _infer(shipped.value, batch.column("text"), batch.column("lettered").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(sets, pa.map_(pa.string(), pa.float64()))],
+                [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(sets, pa.map_(pa.string(), pa.float64()))],
                 names=["doc_id", "lang_pred", "score", "languages"],
             )
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select(F.col("doc_id").cast("long"), "text", lettered).mapInArrow(
-        infer, "doc_id long, lang_pred string, score double, languages map<string,double>"
+    return docs.select(F.col("doc_id").cast("long"), "text", _has_letter("text").alias("lettered")).mapInArrow(
+        identify, "doc_id long, lang_pred string, score double, languages map<string,double>"
     )
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is mostly in one known language."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    flag = "lettered"
+    while flag in docs.columns:
+        flag += "_"
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, score, _ = _infer(shipped.value, batch.column("text"), batch.column(flag).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array((np.array(lang) != UNKNOWN) & (score >= min_score)))
+
+    marked = docs.withColumn(flag, _has_letter("text"))
+    return marked.mapInArrow(keep, marked.schema).drop(flag)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.tables import stored
@@ -145,3 +145,22 @@ def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     with_words = placed.where(worded).join(taken, ["source_no", "at"], "left")
     without = placed.where(~worded).withColumn("taken", F.lit(0).cast("long"))
     return with_words.unionByName(without).withColumn("taken", F.coalesce("taken", F.lit(0)))
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to its ``n``-th word."""
+    pattern = F.concat(F.lit("^(?:[ \\t-\\r]*+[^ \\t-\\r]++){"), n.cast("string"), F.lit("}+"))
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
+
+
+def take_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
+    """``docs`` (``_row``, ``text`` and others) as often as the mix takes them.
+
+    ``taken`` has ``_row``, ``size`` and the words ``taken``. The last copy of a document may be
+    cut after a word; a document that the mix doesn't take is left out.
+    """
+    used = docs.join(taken.where("taken > 0").select("_row", "size", "taken"), "_row")
+    copies = used.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(rest >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
+    return copies.withColumn("text", text).drop("_row", "size", "taken", "copy")
