@@ -11,7 +11,6 @@ gives each its place.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,10 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.tables import stored
-
-WORD = re.compile(r"[^ \t-\r]+")
-# Words whose ids one task remembers at a time.
-CACHED_WORDS = 300_000
+from clicktrail.llm.word_encoder import encoder_for
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -41,26 +37,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens:
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(source.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        encoder = encoder_for(source.value)
         seen = [0] * (max_tokens + 1)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = WORD.findall(text.as_py() or "")
-                new = [w for w in set(words) if w not in known]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for at in range(0, len(new), 10_000):
-                    some = new[at : at + 10_000]
-                    for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                        known[word] = array("I", code.ids).tobytes()
-                ids = b"".join([known[w] for w in words]) + end
+                ids = encoder.encode(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * max_tokens)):
                     own = ids[start : start + 4 * max_tokens]
                     length = len(own) // 4
