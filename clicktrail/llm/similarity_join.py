@@ -10,6 +10,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
   overlaps plus or minus the few shingles that differ.
 - Sets that link to the pivot are connected already; only the others are compared further, in
   blocks of bounded size.
+- A histogram of each set's hashes bounds its overlap with any other from above. Full sets are
+  read only where these small summaries leave a link possible.
 """
 
 from __future__ import annotations
@@ -38,9 +40,30 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.bitwise_xor.reduce(mixed(shingles + mixed(places))) + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def summary(shingles: np.ndarray) -> bytes:
+    """Number of hashes in each equal part of the hash range, for about four hashes a part."""
+    parts = max(int(np.ceil(np.log2(max(len(shingles), 1) / 4))), 4)
+    counts = np.bincount((shingles >> np.uint64(64 - parts)).astype(np.int64), minlength=1 << parts)
+    return counts.astype(np.uint16).tobytes()
+
+
+def _folded(counts: np.ndarray, parts: int) -> np.ndarray:
+    return counts.reshape(*counts.shape[:-1], parts, -1).sum(axis=-1)
+
+
+def maybe_similar(counts: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a set's summary leaves room for a link with each row of ``others``.
+
+    Sets differ in at least as many shingles as their histograms do.
+    """
+    parts = min(len(counts), others.shape[1])
+    difference = np.abs(_folded(counts, parts) - _folded(others, parts)).sum(axis=1)
+    return difference * (100 + percent) <= (counts.sum() + others.sum(axis=1)) * (100 - percent)
+
+
 def _keys_and_loads(docs: DataFrame) -> DataFrame:
-    """A row per document (``doc_id``, ``n_shingles``, ``node``), and the shingle counts of each
-    task by the top bits of the hash (``load_no``, ``n``).
+    """A row per document (``doc_id``, ``n_shingles``, ``node``, ``summary``), and the shingle
+    counts of each task by the top bits of the hash (``load_no``, ``n``).
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,15 +73,14 @@ def _keys_and_loads(docs: DataFrame) -> DataFrame:
             for s in sets:
                 np.add.at(loads, (s >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()), none, none],
-                names=names,
-            )
+            sizes, keys = (pa.array([f(s) for s in sets], pa.int64()) for f in (len, set_key))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys, none, none, pa.array(map(summary, sets), pa.binary())], names=names)
         none = pa.nulls(len(loads), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.arange(len(loads))), pa.array(loads)], names=names)
+        numbers = pa.array(np.arange(len(loads)))
+        yield pa.RecordBatch.from_arrays([none, none, none, numbers, pa.array(loads), pa.nulls(len(loads), pa.binary())], names=names)
 
-    names = ["doc_id", "n_shingles", "node", "load_no", "n"]
-    return docs.mapInArrow(scan, ", ".join(f"{name} long" for name in names))
+    names = ["doc_id", "n_shingles", "node", "load_no", "n", "summary"]
+    return docs.mapInArrow(scan, "doc_id long, n_shingles long, node long, load_no long, n long, summary binary")
 
 
 def _rare_shingles(docs: DataFrame, loads: np.ndarray, percent: int) -> DataFrame:
@@ -103,7 +125,23 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "node long, shingles binary")
 
 
-def _pivot_overlaps(pairs: DataFrame, percent: int) -> DataFrame:
+def _near_pivots(pairs: DataFrame, percent: int) -> DataFrame:
+    """``near``: whether the summaries leave room for a link of each set with its pivot."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("summary"), batch.column("pivot_summary"), strict=True)
+            near = [bool(maybe_similar(_counts(own), _counts(pivot)[None], percent)[0]) for own, pivot in both]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(near, pa.bool_())], names=["pivot", "node", "summary", "near"])
+
+    return pairs.select("pivot", "node", "summary", "pivot_summary").mapInArrow(compare, "pivot long, node long, summary binary, near boolean")
+
+
+def _counts(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint16).astype(np.int64)
+
+
+def _pivot_links(pairs: DataFrame, percent: int) -> DataFrame:
     """``linked``: whether each set is similar to its pivot."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,14 +150,9 @@ def _pivot_overlaps(pairs: DataFrame, percent: int) -> DataFrame:
             for own, pivot in zip(batch.column("shingles"), batch.column("pivot_shingles"), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, pivot))
                 linked.append(_similar(_overlap(a, b), len(a), len(b), percent))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("pivot"), batch.column("node"), batch.column("shingles"), pa.array(linked, pa.bool_())],
-                names=["pivot", "node", "shingles", "linked"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("node"), pa.array(linked, pa.bool_())], names=["pivot", "node", "linked"])
 
-    return pairs.select("pivot", "node", "shingles", "pivot_shingles").mapInArrow(
-        compare, "pivot long, node long, shingles binary, linked boolean"
-    )
+    return pairs.select("pivot", "node", "shingles", "pivot_shingles").mapInArrow(compare, "pivot long, node long, linked boolean")
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -161,32 +194,103 @@ def links_beyond_pivot(pivot: np.ndarray, sets: list[np.ndarray], open_sets: lis
                 yield i, j
 
 
+def _in_blocks(members: DataFrame, payload: str) -> DataFrame:
+    """Deals the members of each pivot with ``open`` ones to tasks (``pivot``, ``row``, ``column``).
+
+    A task compares one block of the open members (``asks``) with one block of all.
+    """
+    groups = members.groupBy("pivot").agg(F.count("*").alias("all"), F.sum(F.col("open").cast("int")).alias("opened"))
+    groups = stored(groups.where("opened > 0 and all > 1"), "open-groups")
+    split = members.join(groups, "pivot").withColumns(
+        {name: F.floor(F.col(count) / BLOCK_SETS).cast("int") + 1 for name, count in (("rows", "all"), ("columns", "opened"))}
+    )
+    row = F.pmod(F.xxhash64("node"), F.col("rows")).cast("int")
+    column = F.pmod(F.xxhash64("node", F.lit("open")), F.col("columns")).cast("int")
+    every = [F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("rows", "columns")]
+    shown = split.select("pivot", "node", payload, "open", F.lit(False).alias("asks"), row.alias("row"), every[1].alias("column"))
+    asking = split.where("open").select("pivot", "node", payload, "open", F.lit(True).alias("asks"), every[0].alias("row"), column.alias("column"))
+    return shown.unionByName(asking)
+
+
+def _possible_partners(members: DataFrame, percent: int) -> DataFrame:
+    """``node`` of every set whose summary leaves room for a link with an open one at the same pivot."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, asks = group.column("node").to_numpy(), group.column("asks").to_numpy()
+        counts = [_counts(x) for x in group.column("summary")]
+        found = np.zeros(len(nodes), bool)
+        others = np.flatnonzero(~asks)
+        widths = np.array([len(counts[i]) for i in others])
+        for width in np.unique(widths).tolist():
+            same = others[widths == width]
+            table = np.stack([counts[i] for i in same])
+            for i in np.flatnonzero(asks).tolist():
+                if width // 2 <= len(counts[i]) <= 2 * width:
+                    near = same[maybe_similar(counts[i], table, percent) & (nodes[same] != nodes[i])]
+                    found[near] = True
+                    found[i] |= len(near) > 0
+        return pa.table({"node": nodes[found]})
+
+    return _in_blocks(members, "summary").groupBy("pivot", "row", "column").applyInArrow(compare, "node long")
+
+
+def _class_of(classes: dict[int, int], node: int) -> int:
+    while (above := classes.setdefault(node, node)) != node:
+        classes[node] = node = classes[above]
+    return node
+
+
 def _further_links(members: DataFrame, percent: int) -> DataFrame:
     """Links among the sets that met at one pivot, where one or both are not linked to it."""
-    groups = members.groupBy("pivot").agg(F.count("*").alias("sets"), F.sum((~F.col("linked")).cast("int")).alias("open"))
-    groups = stored(groups.where("open > 0 and sets > 1"), "open-groups")
-    split = members.join(groups, "pivot").withColumns({
-        "blocks": F.floor(F.col("sets") / BLOCK_SETS).cast("int") + 1, "open_blocks": F.floor(F.col("open") / BLOCK_SETS).cast("int") + 1,
-    })
-    # A task compares one block of the open sets with one block of all.
-    row = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    column = F.pmod(F.xxhash64("node", F.lit("open")), F.col("open_blocks")).cast("int")
-    as_other = split.select("pivot", "node", "shingles", F.lit(False).alias("asks"), row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("open_blocks") - 1)).alias("column"))
-    as_open = split.where("not linked").select("pivot", "node", "shingles", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("row"), column.alias("column"))
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
         asks = np.flatnonzero(group.column("asks").to_numpy())
-        found = {}
+        found = []
         if 0 < len(asks) < len(sets):
+            # A link inside one class adds nothing; sets linked to the pivot are one class already.
+            classes: dict[int, int] = {}
+            joined = nodes[~group.column("open").to_numpy()].tolist()
+            classes |= dict.fromkeys(joined, joined[0]) if joined else {}
             for i, j in links_beyond_pivot(sets[int(asks[0])], sets, asks.tolist(), percent):
-                if nodes[i] != nodes[j]:
-                    found[min(nodes[i], nodes[j]), max(nodes[i], nodes[j])] = True
+                a, b = (_class_of(classes, int(nodes[k])) for k in (i, j))
+                if a != b:
+                    classes[a] = b
+                    found.append((int(nodes[i]), int(nodes[j])))
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return as_other.unionByName(as_open).groupBy("pivot", "row", "column").applyInArrow(compare, "a long, b long")
+    return _in_blocks(members, "shingles").groupBy("pivot", "row", "column").applyInArrow(compare, "a long, b long")
+
+
+def similarity_links(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between distinct sets that connect all sets which similarity connects."""
+    loads = np.zeros(1 << LOAD_BITS, np.int64)
+    # One row per hash range, a fixed number.
+    for number, n in scanned.where("load_no is not null").groupBy("load_no").agg(F.sum("n")).collect():
+        loads[number] = n
+    entries = _rare_shingles(docs, loads, percent)
+    pivots = entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
+    pivots = stored(pivots.select("shingle", "pivot"), "pivots")
+    pairs = stored(entries.join(pivots, "shingle").where("node != pivot").select("node", "pivot").distinct(), "pivot-pairs")
+
+    nodes = scanned.where("n_shingles > 0").groupBy("node").agg(F.first("summary").alias("summary"), F.min("doc_id").alias("doc_id"))
+    nodes = stored(nodes, "distinct-sets")
+    pivot_side = nodes.select(F.col("node").alias("pivot"), F.col("summary").alias("pivot_summary"))
+    near = stored(_near_pivots(pairs.join(nodes, "node").join(pivot_side, "pivot"), percent), "near-pivots")
+    partners = _possible_partners(near.withColumn("open", ~F.col("near")), percent)
+    wanted = near.where("near").select(F.explode(F.array("node", "pivot")).alias("node")).union(partners).distinct()
+    wanted = stored(wanted.join(nodes, "node").select("node", "doc_id"), "sets-to-read")
+
+    with_sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    sets = stored(_sets(with_sets).dropDuplicates(["node"]), "shingle-sets")
+    other = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    linked = stored(_pivot_links(near.where("near").join(sets, "node").join(other, "pivot"), percent), "pivot-links")
+    direct = linked.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    members = near.select("pivot", "node").join(linked, ["pivot", "node"], "left").join(sets, "node")
+    members = members.withColumn("open", ~F.coalesce("linked", F.lit(False)))
+    return direct.unionByName(_further_links(members, percent))
 
 
 def similarity_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -200,22 +304,7 @@ def similarity_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scanned = stored(_keys_and_loads(docs), "shingle-keys")
     keys = scanned.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
-    loads = np.zeros(1 << LOAD_BITS, np.int64)
-    # One row per hash range, a fixed number.
-    for number, n in scanned.where("load_no is not null").groupBy("load_no").agg(F.sum("n")).collect():
-        loads[number] = n
-    entries = _rare_shingles(docs, loads, percent)
-    pivots = entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    pivots = stored(pivots.select("shingle", "pivot"), "pivots")
-    pairs = stored(entries.join(pivots, "shingle").where("node != pivot").select("node", "pivot").distinct(), "pivot-pairs")
-    involved = pairs.select("node").union(pairs.select("pivot")).distinct()
-    chosen = keys.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    with_sets = docs.join(chosen, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    sets = stored(_sets(with_sets).dropDuplicates(["node"]), "shingle-sets")
-    other = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    members = stored(_pivot_overlaps(pairs.join(sets, "node").join(other, "pivot"), percent), "pivot-members")
-    direct = members.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    classes = connected_components(direct.unionByName(_further_links(members, percent)))
+    classes = connected_components(similarity_links(docs, scanned, percent))
     # Copies of one set share its class.
     known = keys.where("n_shingles > 0").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = stored(known.select("doc_id", "n_shingles", "component"), "classes")
