@@ -26,6 +26,8 @@ from clicktrail.llm.tables import stored
 from clicktrail.llm.text_arrays import mixed, prefix_hashes, span_hashes, text_chunks
 
 GRAM = 48
+# Places of one anchor that a task may compare at once.
+CROWD = 10_000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,8 +85,8 @@ def _anchor_rows(docs: DataFrame, length: int, placed: bool) -> DataFrame:
     return docs.select("text", *(["mark"] if placed else [])).mapInArrow(scan, ", ".join(map(" ".join, zip(names, kinds, strict=True))))
 
 
-def _single_strings(texts: DataFrame, length: int) -> DataFrame:
-    """A row per string start from ``first`` to ``last`` of each text's ``places``."""
+def _strings(texts: DataFrame, length: int) -> DataFrame:
+    """Each of a text's ``places`` with the hashes of all its ``strings``, packed."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,16 +95,56 @@ def _single_strings(texts: DataFrame, length: int) -> DataFrame:
                 prefix = prefix_hashes(data)
                 for k in range(end - begin):
                     own = places[begin + k].values
-                    rank, first, last = (own.field(name).to_numpy() for name in ("rank", "first", "last"))
+                    first, last = (own.field(name).to_numpy().astype(np.int64) for name in ("first", "last"))
                     counts = last - first + 1
-                    starts = np.repeat(first - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                    names = span_hashes(prefix, starts + offsets[k], starts + offsets[k] + length)
+                    ends = np.cumsum(counts)
+                    starts = np.repeat(first - ends + counts, counts) + np.arange(ends[-1]) + offsets[k]
+                    hashes = span_hashes(prefix, starts, starts + length)
+                    packed = pa.array([hashes[b - n : b].tobytes() for b, n in zip(ends, counts, strict=True)], pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(rank, counts)), pa.array(names.view(np.int64)), pa.array(np.full(len(starts), marks[begin + k])), pa.array(starts.astype(np.int32))],
-                        names=["rank", "string", "mark", "start"],
+                        [own.field("rank"), pa.array(np.full(len(first), marks[begin + k])), own.field("first"), packed], names=["rank", "mark", "first", "strings"]
                     )
 
-    return texts.mapInArrow(scan, "rank long, string long, mark long, start int")
+    return texts.select("mark", "places", "text").mapInArrow(scan, "rank long, mark long, first int, strings binary")
+
+
+def _repeats_together(places: DataFrame, buckets: int) -> DataFrame:
+    """Runs (``mark``, ``first``, ``last``) of strings that occur at several places, many anchors to a task."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        packed = group.column("strings").to_pylist()
+        counts = np.array([len(x) // 8 for x in packed])
+        ranks = np.repeat(group.column("rank").to_numpy().view(np.uint64), counts)
+        _, number, times = np.unique(mixed(np.frombuffer(b"".join(packed), np.uint64) + mixed(ranks)), return_inverse=True, return_counts=True)
+        place = np.repeat(np.arange(len(counts)), counts)
+        hit = np.flatnonzero(times[number] > 1)
+        new = np.append(True, (np.diff(hit) > 1) | (np.diff(place[hit]) > 0))[: len(hit)]
+        begin, end = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
+        shift = group.column("first").to_numpy() - np.cumsum(counts) + counts
+        return pa.table({
+            "mark": group.column("mark").to_numpy()[place[begin]], "first": (begin + shift[place[begin]]).astype(np.int32),
+            "last": (end + shift[place[begin]]).astype(np.int32),
+        })
+
+    return places.groupBy(F.pmod("rank", F.lit(buckets))).applyInArrow(compare, "mark long, first int, last int")
+
+
+def _repeats_apart(places: DataFrame) -> DataFrame:
+    """The same for anchors with very many contexts: each string is a row, so no task holds them all."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rank, mark, first, strings in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                hashes = np.frombuffer(strings, np.int64)
+                n = len(hashes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, rank)), pa.array(np.full(n, mark)), pa.array(np.arange(first, first + n, dtype=np.int32)), pa.array(hashes)],
+                    names=["rank", "mark", "first", "string"],
+                )
+
+    strings = stored(places.mapInArrow(unpack, "rank long, mark long, first int, string long"), "single-strings")
+    found = strings.groupBy("rank", "string").agg(F.count("*").alias("n")).where("n > 1").select("rank", "string")
+    return strings.join(stored(found, "repeated-strings"), ["rank", "string"]).select("mark", "first", F.col("first").alias("last"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -113,19 +155,21 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     ranks = _anchor_rows(docs, length, placed=False).groupBy("rank")
     ranks = ranks.agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("varied")).where("n > 1")
-    ranks = stored(ranks.select("rank", "varied"), "repeated-anchors")
+    ranks = stored(ranks.select("rank", "varied", (F.col("n") > CROWD).alias("crowded")), "repeated-anchors")
     places = stored(_anchor_rows(docs, length, placed=True).join(ranks, "rank"), "anchor-places")
-    contexts = places.groupBy("rank", "context", "varied").agg(F.count("*").alias("n"), F.min(F.struct("mark", "first", "last")).alias("place"))
-    contexts = stored(contexts, "contexts")
-    whole = places.join(contexts.where("n > 1").select("rank", "context"), ["rank", "context"]).select("mark", "first", "last")
-    # One place stands for all places of a context.
-    varied = contexts.where("varied").groupBy("place.mark").agg(F.collect_list(F.struct("rank", "place.first", "place.last")).alias("places"))
-    texts = docs.groupBy("mark").agg(F.first("text").alias("text")).join(varied, "mark")
-    strings = stored(_single_strings(texts, length), "single-strings")
-    found = strings.groupBy("rank", "string").agg(F.count("*").alias("n")).where("n > 1").select("rank", "string")
-    single = strings.join(stored(found, "repeated-strings"), ["rank", "string"])
-    single = single.select("mark", F.col("start").alias("first"), F.col("start").alias("last"))
-    spans = whole.unionByName(single).distinct()
+    place = F.min(F.struct("mark", "first", "last")).alias("place")
+    contexts = stored(places.groupBy("rank", "context", "varied", "crowded").agg(F.count("*").alias("n"), place), "contexts")
+    whole = places.join(contexts.where("n > 1").select("rank", "context"), ["rank", "context"]).select("mark", "first", "last").distinct()
+
+    def single(crowded: bool) -> DataFrame:
+        """Strings around anchors with several contexts; one place stands for all places of a context."""
+        varied = contexts.where(F.col("varied") & (F.col("crowded") == crowded))
+        varied = varied.groupBy("place.mark").agg(F.collect_list(F.struct("rank", "place.first", "place.last")).alias("places"))
+        return _strings(docs.groupBy("mark").agg(F.first("text").alias("text")).join(varied, "mark"), length)
+
+    spans = whole.unionByName(stored(_repeats_together(single(False), contexts.count() // 2_000 + 1), "repeated-runs"))
+    if not ranks.where("crowded and varied").isEmpty():
+        spans = spans.unionByName(_repeats_apart(single(True)))
     return spans.groupBy("mark").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
