@@ -159,8 +159,9 @@ def take_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
     ``taken`` has ``_row``, ``size`` and the words ``taken``. The last copy of a document may be
     cut after a word; a document that the mix doesn't take is left out.
     """
-    used = docs.join(taken.where("taken > 0").select("_row", "size", "taken"), "_row")
-    copies = used.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(rest >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
-    return copies.withColumn("text", text).drop("_row", "size", "taken", "copy")
+    taken = taken.where("taken > 0").select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
+    used = docs.join(taken, "_row").withColumn("_copy", copies)
+    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
+    return used.withColumn("text", text).drop("_row", "_size", "_taken", "_copy")
