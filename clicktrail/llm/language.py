@@ -53,7 +53,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> Langua
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("rows")) < rows_per_language).select("text", "lang")
+    # One row per language: the model itself keeps far more for each.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("rows")) < rows_per_language).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

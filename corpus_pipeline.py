@@ -29,8 +29,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keeps the first document of each class of at least 80% shingle similarity."""
     rows = _numbered(docs)
     classes = similarity_join.similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = stored(classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row")), "first-of-class")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    # The later copies are far fewer than the documents that stay.
+    copies = stored(classes.where("doc_id != component_id").select(F.col("doc_id").alias("_row")), "later-copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
