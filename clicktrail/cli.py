@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         j.add_argument(name)
     j.add_argument("window", nargs="*", type=_minutes, help="minutes before and after a bounce (both or neither)")
     j.add_argument("--stamp", type=int, default=None, help="run stamp; epoch milliseconds by default")
+    j.add_argument("--app-log-partitions", type=int, default=0, help="spread an app log that can't be split")
 
     d = sub.add_parser("diff", help="snapshot diff of two ad click logs")
     for name in ("old_log", "new_log", "old_only_out", "new_only_out"):
@@ -44,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("brokers", "topic", "partitions", "output", "checkpoints"):
         c.add_argument(name)
     c.add_argument("--platform", default=None, help="app, pc or miniapp; anything else means app")
-    c.add_argument("--max-records", type=int, default=10_000)
+    c.add_argument("--max-records", type=int, default=1_000_000, help="most messages in one batch")
 
     k = sub.add_parser("clean", help="type the raw per-query report")
     k.add_argument("report")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         before, after = (args.window if args.window else (None, None))
         result = run_bounce_journey(
             spark, args.bounce_log, args.watchlist, args.event_dictionary, args.app_log,
-            args.output_prefix, before, after, args.stamp,
+            args.output_prefix, before, after, args.stamp, args.app_log_partitions,
         )
         print(json.dumps({
             "line_counts": result.line_counts,
@@ -81,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         platform = S.platform_of(args.platform)
         messages = S.read_topic(spark, args.brokers, args.topic, args.partitions, max_records=args.max_records)
         paths = S.ClickPaths(args.output, args.checkpoints)
-        S.run_click_stream(spark, messages, paths, platform, {"processingTime": "10 seconds"})
+        S.run_click_stream(spark, messages, paths, platform, {"processingTime": "0 seconds"})
     elif args.job == "clean":
         from clicktrail.jobs.report import run_clean_table
 

@@ -9,7 +9,7 @@ from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.jobs.journey import dictionary_of, named_events_of, search_events_of
 from clicktrail.operators.aggregates import match_share, top_k
 from clicktrail.plans import journey as J
-from clicktrail.session import broadcast_if_small, fresh_dir
+from clicktrail.session import fresh_dir
 from clicktrail.sources.layouts import APP_LOG, BOUNCE_LOG, EVENT_DICTIONARY, parse_lines
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, read_table
 
@@ -86,7 +86,7 @@ def unknown_event_codes(spark: SparkSession, folder: str) -> DataFrame:
     per_code = lines.groupBy("event_code").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(J.is_search_page()).alias("n_search_lines")
     )
-    defined = broadcast_if_small(dictionary_of(spark, folder).select("event_code"))
+    defined = dictionary_of(spark, folder).select("event_code")
     return per_code.join(defined, "event_code", "left_anti")
 
 

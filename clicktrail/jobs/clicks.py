@@ -21,9 +21,14 @@ def _paths(spark: SparkSession, label: str) -> S.ClickPaths:
     return S.ClickPaths(root, f"{root}/checkpoints")
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored messages as a stream, one file to a batch."""
+    return S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES), files_per_batch=1)
+
+
 def _run(spark: SparkSession, folder: str, label: str, platform: str | None) -> tuple[S.ClickPaths, DataFrame]:
     paths = _paths(spark, label)
-    messages = S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES))
+    messages = _messages(spark, folder)
     S.run_click_stream(spark, messages, paths, platform)
     return paths, S.read_classified(spark, paths)
 
@@ -67,7 +72,7 @@ def click_line_render(spark: SparkSession, folder: str) -> DataFrame:
 def click_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks and distinct visitors per (platform, kind), kept as a running streaming aggregate."""
     root = fresh_dir(spark, "click_counts_by_kind")
-    messages = S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES))
+    messages = _messages(spark, folder)
     updates = S.visitor_click_counts(S.clicks(S.classify(messages)))
     S.start_running_aggregate(updates, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     latest = S.latest_rows(spark, f"{root}/updates", ("platform", "kind", "visitor_id"), ("n_clicks",))
@@ -77,7 +82,7 @@ def click_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
 def approx_stream_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct visitors per platform, kept as a running streaming aggregate."""
     root = fresh_dir(spark, "approx_stream_visitors")
-    messages = S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES))
+    messages = _messages(spark, folder)
     updates = S.approx_visitors(S.clicks(S.classify(messages)))
     S.start_running_aggregate(updates, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     return S.latest_rows(spark, f"{root}/updates", ("platform",), ("n_visitors_approx",))
@@ -103,7 +108,7 @@ def live_topic_tail(
     """
     wanted = [int(p) for p in partitions.split(",") if p.strip()]
     paths = _paths(spark, "live_topic_tail")
-    messages = S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES)).where(
+    messages = _messages(spark, folder).where(
         (F.col("topic") == topic) & F.col("kafka_partition").isin(wanted)
     )
     S.run_click_stream(spark, messages, paths, None)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.measures import rate
@@ -21,7 +21,7 @@ from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.operators.aggregates import distinct_keys, sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list, lacks_match
 from clicktrail.plans import journey as J
-from clicktrail.session import broadcast_if_small, checkpointed, fresh_dir
+from clicktrail.session import checkpointed, fresh_dir
 from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
 from clicktrail.sources.lines import read_lines, read_ordered_lines, read_watchlist, write_run
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, WATCH_TERMS, read_table
@@ -207,9 +207,10 @@ def near_miss_queries(spark: SparkSession, folder: str) -> DataFrame:
     terms = read_table(spark, folder, WATCH_TERMS, "term").distinct()
     lines = J.guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line")).where(J.is_bounce("bounce"))
     per_query = lines.groupBy("query").agg(F.count(F.lit(1)).alias("n_bounces"))
-    misses = per_query.join(broadcast_if_small(terms.select(F.col("term").alias("query"))), "query", "left_anti")
-    normal_terms = broadcast_if_small(terms.select("term", normal_form("term").alias("_nf")))
-    return misses.withColumn("_nf", normal_form("query")).join(normal_terms, "_nf").select("query", "term", "n_bounces")
+    misses = per_query.join(terms.select(F.col("term").alias("query")), "query", "left_anti")
+    normal_terms = terms.select("term", F.coalesce(normal_form("term"), F.lit("")).alias("_nf"))
+    # Never null, so no not-null filter is inferred that would run it below the aggregate.
+    return misses.withColumn("_nf", F.coalesce(normal_form("query"), F.lit(""))).join(normal_terms, "_nf").select("query", "term", "n_bounces")
 
 
 def approx_bouncing_visitors_by_query(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -262,6 +263,7 @@ def run_bounce_journey(
     before_minutes: int | None = None,
     after_minutes: int | None = None,
     stamp: int | None = None,
+    app_log_partitions: int = 0,
 ) -> JourneyResult:
     """The whole journey job over text logs.
 
@@ -274,20 +276,19 @@ def run_bounce_journey(
     Bounces and kept events are each computed once and checkpointed in the
     working folder: every output reads them back instead of rescanning the logs,
     and a lost executor recomputes from the checkpoint, not from the raw logs.
-    The line counts of the two logs are observed during those same passes; the
-    watch list and dictionary are small and counted directly.
+    Every input is counted by an aggregate of its own, so the counts are right even
+    when nothing matches. ``app_log_partitions`` spreads an app log that can't be
+    split, such as one gzip file; 0 leaves it as it is read.
     """
     before_ms, after_ms = J.window_ms(before_minutes, after_minutes)
     stamp = int(time.time() * 1000) if stamp is None else stamp
 
-    bounce_seen, app_seen = Observation("bounce_log"), Observation("app_log")
-    bounce_lines = read_lines(spark, bounce_log).observe(bounce_seen, F.count(F.lit(1)).alias("n"))
-    app_lines = read_lines(spark, app_log).observe(app_seen, F.count(F.lit(1)).alias("n"))
+    bounce_lines = read_lines(spark, bounce_log)
+    app_lines = read_lines(spark, app_log, app_log_partitions)
     terms = read_watchlist(spark, watchlist)
     dictionary_lines = read_ordered_lines(spark, event_dictionary)
     dictionary = J.event_dictionary(dictionary_lines, ("file", "block", "line_no"))
 
-    # Each log is scanned once: its line count is observed during the checkpoint that parses it.
     bounces = checkpointed(J.watched_bounces(bounce_lines, terms))
     events = J.search_page_events(J.named_app_events(app_lines, dictionary))
     kept = checkpointed(J.events_near_bounces(bounces, events, before_ms, after_ms))
@@ -304,10 +305,10 @@ def run_bounce_journey(
     )
 
     counts = {
-        "bounce_log": int(bounce_seen.get["n"]),
+        "bounce_log": bounce_lines.count(),
         "watchlist": terms.count(),
         "event_dictionary": dictionary_lines.count(),
-        "app_log": int(app_seen.get["n"]),
+        "app_log": app_lines.count(),
     }
     n_visitors = distinct_keys(bounces, "visitor_id", "n").first()[0]
     return JourneyResult(ctx, written[""], written["res"], written["merge"], counts, int(n_visitors))

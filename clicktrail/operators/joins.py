@@ -16,18 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.session import broadcast_if_small
-
 
 def in_list(df: DataFrame, values: DataFrame, on: str, value_col: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``on`` equals some value of ``values`` exactly.
 
-    A semi join: a value listed twice still keeps each row once. The list side
-    is broadcast when its size is proven small.
+    A semi join: a value listed twice still keeps each row once. Spark broadcasts
+    the list when its size in bytes allows.
     """
     value_col = value_col or on
     right = values.select(F.col(value_col).alias("_value")).distinct()
-    right = broadcast_if_small(right)
     return df.join(right, F.col(on) == F.col("_value"), "left_semi")
 
 
@@ -41,12 +38,11 @@ def lookup(
 ) -> DataFrame:
     """Adds ``value`` looked up by ``on`` in a one-row-per-key ``dictionary``.
 
-    A left join, so rows without an entry keep ``default``. The dictionary is
-    broadcast when its size is proven small.
+    A left join, so rows without an entry keep ``default``. Spark broadcasts the
+    dictionary when its size in bytes allows.
     """
     dictionary_key = dictionary_key or on
     right = dictionary.select(F.col(dictionary_key).alias("_key"), F.col(value).alias("_value"))
-    right = broadcast_if_small(right)
     joined = df.join(right, F.col(on) == F.col("_key"), "left")
     looked_up = F.col("_value") if default is None else F.coalesce(F.col("_value"), F.lit(default))
     return joined.drop("_key").withColumn(value, looked_up).drop("_value")
@@ -55,12 +51,10 @@ def lookup(
 def has_match(df: DataFrame, other: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` occurs in ``other`` (a semi join).
 
-    ``other`` is cut to its distinct keys first (partial aggregation collapses a
-    hot key to one row per task). Whether it is then broadcast is left to the
-    planner's size estimate and the adaptive run-time check: proving its size
-    here would cost a full extra pass over ``other``.
+    A semi join never repeats rows, so ``other`` may repeat keys. Both sides come
+    straight from their shuffles, which lets adaptive execution split a hot key.
     """
-    return df.join(other.select(on).distinct(), on, "left_semi")
+    return df.join(other.select(on), on, "left_semi")
 
 
 def lacks_match(df: DataFrame, other: DataFrame, on: str) -> DataFrame:

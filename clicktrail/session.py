@@ -1,16 +1,10 @@
-"""Session helpers: the shared working folder and size-checked broadcasts."""
+"""Session helpers: the shared working folder and checkpoints."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup side may have before it is shipped to every
-# task. Dictionaries and watch lists are a few hundred rows; anything past this
-# bound is joined by shuffling both sides instead.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -44,22 +38,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the working folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it has at most ``max_rows`` rows, else None.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. Beyond the bound the plain
-    DataFrame is returned and the planner falls back to a shuffled join.
-    """
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return F.broadcast(df) if bounded_rows(df, bound) is not None else df

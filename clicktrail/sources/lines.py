@@ -65,11 +65,11 @@ def write_if_nonempty(df: DataFrame, path: str, n_rows: int | None = None) -> bo
 
 
 def explode_lines(df: DataFrame, column: str) -> DataFrame:
-    """One row per line embedded in ``column`` (split at newlines, a trailing newline ignored).
+    """One row per line embedded in ``column`` (split at newlines, trailing empty lines ignored).
 
     Text read by :func:`read_lines` holds no newlines, so this changes nothing on it.
     """
-    pieces = F.split(F.regexp_replace(F.col(column), r"\n\z", ""), "\n", -1)
+    pieces = F.split(F.regexp_replace(F.col(column), r"\n+\z", ""), "\n", -1)
     return df.withColumn(column, F.explode(pieces))
 
 

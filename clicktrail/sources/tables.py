@@ -26,30 +26,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spreads an input that scans as fewer partitions than the cluster has cores.
-
-    Parquet splits at row groups, so a file written as one large row group is
-    read by one task, and every per-line step after it would run on one core.
-    Such an input is redistributed once, round robin; an input already read as
-    enough partitions (any large, many-file table) is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Lookup tables: a dictionary and a term list, small by nature and never spread.
-LOOKUP_TABLES = frozenset({EVENT_NAMES, WATCH_TERMS})
-
-
-def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, *columns: str, partitions: int = 0) -> DataFrame:
     """Table ``name`` from ``folder``, narrowed to ``columns`` when given.
 
-    Log tables are spread when they scan as too few partitions; lookup tables are
-    read as they are.
+    ``partitions`` spreads a table whose files can't be split; 0 leaves it as it is read.
     """
     df = spark.read.parquet(table_path(folder, name))
     df = df.select(*columns) if columns else df
-    return df if name in LOOKUP_TABLES else spread_narrow_input(df)
+    return df.repartition(partitions) if partitions else df

@@ -164,7 +164,8 @@ def source_options(
     per micro-batch, a fetch size cap and the consumer session timeout.
 
     Offsets are kept in the query checkpoint, so no auto-commit, offset-reset or
-    deserializer option is passed (the Spark Kafka source rejects them).
+    deserializer option is passed (the Spark Kafka source rejects them). Lost offsets
+    stop the query with an error: skipping them would lose messages unnoticed.
     """
     opts = {
         "kafka.bootstrap.servers": brokers,
@@ -173,7 +174,6 @@ def source_options(
         "kafka.fetch.max.bytes": str(max_bytes),
         "kafka.max.partition.fetch.bytes": str(max_bytes),
         "kafka.session.timeout.ms": str(session_timeout_ms),
-        "failOnDataLoss": "false",
     }
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
@@ -294,8 +294,14 @@ def start_line_render(spark: SparkSession, paths: ClickPaths, trigger: dict | No
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _print_lines(batch: DataFrame, batch_id: int) -> None:
+    """Prints every line of a batch; the driver holds one partition at a time."""
+    for row in batch.toLocalIterator():
+        print(row.line, flush=True)
+
+
 def start_console(
-    messages: DataFrame, platform: str | None = None, rows_per_batch: int = 10_000, trigger: dict | None = None
+    messages: DataFrame, platform: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Prints each accepted click as its rendered line, untruncated, batch by batch.
 
@@ -306,9 +312,7 @@ def start_console(
         source = source.where(F.col("topic") == TOPICS[platform_of(platform)])
     lines = render(clicks(classify(source))).select("line")
     return (
-        lines.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows_per_batch))
+        lines.writeStream.foreachBatch(_print_lines)
         .outputMode("append")
         .trigger(**(trigger or {"processingTime": "0 seconds"}))
         .start()
@@ -378,6 +382,12 @@ def start_running_aggregate(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _read_updates(spark: SparkSession, output: str, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
+    """Update rows of text keys and whole-number values; none if no batch wrote any."""
+    columns = [*(f"{k} string" for k in keys), *(f"{v} bigint" for v in values), "batch_id bigint"]
+    return spark.read.schema(", ".join(columns)).parquet(output)
+
+
 def latest_rows(
     spark: SparkSession, output: str, keys: tuple[str, ...], values: tuple[str, ...], snapshot: str | None = None
 ) -> DataFrame:
@@ -387,10 +397,10 @@ def latest_rows(
     batches after the one it covers are read (pruned by their folders) and
     combined with it, so readers never rescan the whole update history.
     """
-    updates = spark.read.parquet(output)
+    updates = _read_updates(spark, output, keys, values)
     if snapshot is not None:
         base = spark.read.parquet(snapshot)
-        covered = base.select(F.max("batch_id")).scalar()
+        covered = base.select(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
         updates = base.unionByName(updates.where(F.col("batch_id") > covered).select(*base.columns))
     return updates.groupBy(*keys).agg(*(F.max_by(v, F.col("batch_id")).alias(v) for v in values))
 
@@ -408,10 +418,10 @@ def compact_running_aggregate(
     Later reads pass the snapshot to :func:`latest_rows`. Nothing is deleted: the
     older update folders stay in place and are simply no longer read.
     """
-    merged = spark.read.parquet(output)
+    merged = _read_updates(spark, output, keys, values)
     if previous is not None:
         base = spark.read.parquet(previous)
-        covered = base.select(F.max("batch_id")).scalar()
+        covered = base.select(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
         merged = base.unionByName(merged.where(F.col("batch_id") > covered).select(*base.columns))
     latest = merged.groupBy(*keys).agg(*(F.max_by(v, F.col("batch_id")).alias(v) for v in values))
     last = merged.select(F.max("batch_id")).scalar()

@@ -148,3 +148,21 @@ def test_window_arguments_are_validated():
         window_ms(1, None)
     with pytest.raises(ValueError):
         window_ms(-1, 2)
+
+
+@pytest.mark.parametrize("missing", ["watched bounce", "watch list", "dictionary"])
+def test_input_without_matches(spark, scratch, missing):
+    watched = {"watched bounce": ["never searched"], "watch list": [], "dictionary": ["python"]}[missing]
+    names = [] if missing == "dictionary" else [f"{code}\t{name}" for code, name in NAMES.items()]
+    logs = {"bounces": BOUNCES.values(), "terms": watched, "names": names, "app": APP.values()}
+    paths = {}
+    for name, lines in logs.items():
+        paths[name] = os.path.join(scratch, name)
+        with open(paths[name], "w", encoding="utf-8") as fh:
+            fh.writelines(f"{line}\n" for line in lines)
+    result = run_bounce_journey(
+        spark, paths["bounces"], paths["terms"], paths["names"], paths["app"], f"{scratch}/out_", 1, 2, stamp=1, app_log_partitions=3
+    )
+    assert result.context.collect() == []
+    assert result.line_counts == {"bounce_log": len(BOUNCES), "watchlist": len(watched), "event_dictionary": len(names), "app_log": len(APP)}
+    assert all(os.path.isdir(p) for p in (result.bounces_path, result.context_path, result.timeline_path))

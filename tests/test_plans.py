@@ -75,14 +75,11 @@ def test_diff_counts_in_one_shuffle_of_the_keys(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_narrow_inputs_are_spread_and_wide_ones_are_not(spark, scratch):
+def test_inputs_are_spread_only_on_request(spark):
     from clicktrail.sources.tables import read_table
 
-    wide = spark.range(0, 4000).selectExpr("cast(id as string) as line")
-    wide.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(f"{scratch}/app_lines.parquet")
-    narrow_plan = plan_text(read_table(spark, data_dir("sf0.001"), "app_lines", "line"))
-    wide_plan = plan_text(read_table(spark, scratch, "app_lines", "line"))
-    assert "RoundRobinPartitioning" in narrow_plan
-    assert "RoundRobinPartitioning" not in wide_plan
-    lookup_plan = plan_text(read_table(spark, data_dir("sf0.001"), "event_names", "line"))
-    assert "RoundRobinPartitioning" not in lookup_plan
+    folder = data_dir("sf0.001")
+    assert "RoundRobinPartitioning" not in plan_text(read_table(spark, folder, "app_lines", "line"))
+    spread = read_table(spark, folder, "app_lines", "line", partitions=5)
+    assert "RoundRobinPartitioning(5)" in plan_text(spread)
+    assert spread.count() == read_table(spark, folder, "app_lines").count()

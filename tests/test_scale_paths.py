@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import pytest
 
-import clicktrail.session as session
 from clicktrail.jobs import app_events, diff, journey
 from clicktrail.jobs.oracles import oracle_queries
 from conftest import data_dir
@@ -48,8 +47,7 @@ SETTINGS = {
 
 
 @pytest.fixture(params=sorted(SETTINGS))
-def large_cluster_plans(spark, request, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
+def large_cluster_plans(spark, request):
     saved = {k: spark.conf.get(k, None) for k in SETTINGS[request.param]}
     for k, v in SETTINGS[request.param].items():
         spark.conf.set(k, v)

@@ -88,8 +88,8 @@ def test_width_rules(spark):
 
 
 def test_explode_lines(spark):
-    df = spark.createDataFrame([("a\nb\n",), ("c",)], "v string")
-    assert [r.v for r in explode_lines(df, "v").collect()] == ["a", "b", "c"]
+    df = spark.createDataFrame([("a\nb\n",), ("c",), ("d\n\n",)], "v string")
+    assert [r.v for r in explode_lines(df, "v").collect()] == ["a", "b", "c", "d"]
 
 
 def test_row_counts_and_reuse(spark):

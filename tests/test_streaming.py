@@ -58,6 +58,7 @@ def test_unknown_platform_selects_app():
 def test_source_options():
     opts = S.source_options("broker:9092", group_prefix="clicks")
     assert opts["startingOffsets"] == "latest"
+    assert opts.get("failOnDataLoss", "true") == "true"
     assert opts["maxOffsetsPerTrigger"] == "10000"
     assert opts["kafka.fetch.max.bytes"] == str(1 << 30)
     assert opts["kafka.session.timeout.ms"] == "5000"
@@ -132,6 +133,19 @@ def test_console_sink_prints_lines(spark, capfd):
     q = S.start_console(stream, "pc", trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/client_messages.parquet").where("topic = 'web_clicks'")
+    expected = Counter(r.line for r in S.render(S.clicks(S.classify(stored))).collect())
+    printed = Counter(capfd.readouterr().out.splitlines())
+    assert expected and not expected - printed
+
+
+def test_running_aggregates_of_no_messages(spark, scratch):
+    from clicktrail.jobs import clicks
+
+    folder = f"{scratch}/tables"
+    spark.read.parquet(f"{data_dir('sf0.001')}/client_messages.parquet").limit(0).write.parquet(f"{folder}/client_messages.parquet")
+    assert clicks.click_counts_by_kind(spark, folder).collect() == []
+    assert clicks.approx_stream_visitors(spark, folder).collect() == []
 
 
 def test_continuous_run_renders_while_normalising(spark, scratch):
