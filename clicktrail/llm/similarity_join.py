@@ -69,12 +69,13 @@ def _keys_and_loads(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(1 << LOAD_BITS, np.int64)
         for batch in batches:
-            sets = [s for _, _, data, offsets in text_chunks(batch.column(1)) for s in shingle_sets(data, offsets, SHINGLE_WORDS)]
-            for s in sets:
-                np.add.at(loads, (s >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
-            none = pa.nulls(len(sets), pa.int64())
-            sizes, keys = (pa.array([f(s) for s in sets], pa.int64()) for f in (len, set_key))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys, none, none, pa.array(map(summary, sets), pa.binary())], names=names)
+            for first, end, data, offsets in text_chunks(batch.column(1)):
+                sets = shingle_sets(data, offsets, SHINGLE_WORDS)
+                np.add.at(loads, (np.concatenate(sets) >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
+                none = pa.nulls(len(sets), pa.int64())
+                sizes, keys = (pa.array([f(s) for s in sets], pa.int64()) for f in (len, set_key))
+                ids = batch.column(0).slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([ids, sizes, keys, none, none, pa.array(map(summary, sets), pa.binary())], names=names)
         none = pa.nulls(len(loads), pa.int64())
         numbers = pa.array(np.arange(len(loads)))
         yield pa.RecordBatch.from_arrays([none, none, none, numbers, pa.array(loads), pa.nulls(len(loads), pa.binary())], names=names)
