@@ -71,12 +71,17 @@ def floor_to(ms: str | Column, unit_ms: int) -> Column:
     return c - F.pmod(c, F.lit(unit_ms).cast("bigint"))
 
 
+def day_text(ms: str | Column) -> Column:
+    """UTC day holding ``ms``, as text ``yyyy-MM-dd``."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_format(F.date_from_unix_date((floor_to(c, MS_PER_DAY) / MS_PER_DAY).cast("int")), "yyyy-MM-dd")
+
+
 def hour_start_text(ms: str | Column) -> Column:
     """Start of the UTC hour holding ``ms``, as text ``yyyy-MM-dd HH:00:00``."""
     c = F.col(ms) if isinstance(ms, str) else ms
     start = floor_to(c, MS_PER_HOUR)
-    day = F.date_from_unix_date(((start - F.pmod(start, F.lit(MS_PER_DAY))) / MS_PER_DAY).cast("int"))
     hour = (F.pmod(start, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
     return F.concat(
-        F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"), F.lit(":00:00")
+        day_text(start), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"), F.lit(":00:00")
     )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.jobs.journey import dictionary_of, named_events_of, search_events_of
 from clicktrail.operators.aggregates import match_share, top_k
+from clicktrail.plans import funnel
 from clicktrail.plans import journey as J
 from clicktrail.session import fresh_dir
 from clicktrail.sources.layouts import APP_LOG, BOUNCE_LOG, EVENT_DICTIONARY, parse_lines
+from clicktrail.sources.lines import write_lines
 from clicktrail.sources.tables import APP_LINES, BOUNCE_LINES, EVENT_NAMES, read_table
 
 
@@ -103,6 +105,21 @@ def app_log_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def search_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search word, how many searches lead to a cart and then to an order within half an hour."""
+    return funnel.search_funnel(read_table(spark, folder, APP_LINES, "line"), dictionary_of(spark, folder))
+
+
+def spread_log(spark: SparkSession, source: str, output: str, parts: int = 10) -> DataFrame:
+    """Rewrites a log that can't be split, such as one gzip file, into ``parts`` even text files.
+
+    Later jobs read those in parallel. Only line feeds end a line; every other character stays.
+    An existing ``output`` fails the job. Returns the lines that the files hold.
+    """
+    write_lines(spark.read.text(source, lineSep="\n"), output, parts)
+    return spark.read.text(output, lineSep="\n").withColumnRenamed("value", "line")
+
+
 def lenient_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct log time text of both logs with its epoch milliseconds."""
     bounce_times = parse_lines(read_table(spark, folder, BOUNCE_LINES, "line"), BOUNCE_LOG, names=("event_time",))

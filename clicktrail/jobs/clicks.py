@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.plans import click_paths
 from clicktrail.session import fresh_dir
 from clicktrail.sources.tables import CLIENT_MESSAGES, read_table, table_path
 from clicktrail.streaming import clicks as S
+from clicktrail.streaming import history
 
 
 def _paths(spark: SparkSession, label: str) -> S.ClickPaths:
@@ -88,6 +90,19 @@ def approx_stream_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return S.latest_rows(spark, f"{root}/updates", ("platform",), ("n_visitors_approx",))
 
 
+def click_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All platforms' clicks loaded by a stream into one table by event day, each message once."""
+    root = fresh_dir(spark, "click_history")
+    history.start_click_history(_messages(spark, folder), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return history.read_click_history(spark, f"{root}/table")
+
+
+def visitor_click_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor's steps from page to page, in sessions cut at pauses of half an hour."""
+    messages = read_table(spark, folder, CLIENT_MESSAGES, *S.SOURCE_COLUMNS, "value")
+    return click_paths.visitor_click_paths(history.history_rows(messages))
+
+
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Message values delivered two or more times within a topic."""
     messages = read_table(spark, folder, CLIENT_MESSAGES, "topic", "kafka_ts", "value").where(F.col("value").isNotNull())

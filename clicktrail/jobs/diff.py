@@ -1,11 +1,12 @@
-"""Snapshot-diff tables over a folder holding the old and new ad click log."""
+"""Snapshot-diff and ad-spend tables over a folder holding the old and new ad click log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.plans import diff as D
-from clicktrail.sources.tables import AD_LOG_NEW, AD_LOG_OLD, read_table
+from clicktrail.plans import spend
+from clicktrail.sources.tables import AD_LOG_NEW, AD_LOG_OLD, BOUNCE_LINES, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -60,3 +61,13 @@ def snapshot_diff_by_ad(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys occurring on two or more lines within one copy, with the number of lines."""
     return D.duplicate_keys(D.both_comparison_keys(*_lines(spark, folder)))
+
+
+def ad_cost_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and spend per ad slot and ad in both copies, with the difference in spend."""
+    return spend.cost_by_slot(*_lines(spark, folder))
+
+
+def ad_spend_by_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and spend of the new copy per query that the visitor searched last before the click."""
+    return spend.spend_by_search(read_table(spark, folder, AD_LOG_NEW, "line"), read_table(spark, folder, BOUNCE_LINES, "line"))

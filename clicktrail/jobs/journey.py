@@ -197,6 +197,11 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bounce_dwell_by_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Dwell times on the results of watched queries, bounced against kept searches."""
+    return J.dwell_by_query(read_table(spark, folder, BOUNCE_LINES, "line"), read_table(spark, folder, WATCH_TERMS, "term"))
+
+
 def near_miss_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Bounced queries that miss every watched term exactly but match one after normalising
     case, width and white space.

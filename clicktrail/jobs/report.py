@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.plans import cleaning as C
 from clicktrail.plans import metrics as M
+from clicktrail.plans.journey import guarded_bounce_lines
 from clicktrail.session import fresh_dir
-from clicktrail.sources.tables import SEARCH_STATS_RAW, read_table
+from clicktrail.sources.tables import BOUNCE_LINES, SEARCH_STATS_RAW, read_table
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +28,11 @@ def clean_search_stats(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def search_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches and bounces of the report against those of the bounce log, per day, query and platform."""
+    return M.report_audit(cleaned(spark, folder), guarded_bounce_lines(read_table(spark, folder, BOUNCE_LINES, "line")))
+
+
 def search_stats_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per checked report column, NULL values and values that fell back to 0."""
     return C.reject_report(read_table(spark, folder, SEARCH_STATS_RAW), C.SEARCH_STATS_RULES)

@@ -69,7 +69,8 @@ def _bucket_width(before_ms: int, after_ms: int) -> int:
     return max(before_ms + after_ms, 1)
 
 
-def _bucket(ms: Column, width: int) -> Column:
+def bucket(ms: Column, width: int) -> Column:
+    """Number of the time span of ``width`` milliseconds that holds ``ms``."""
     # Non-nullable (times are never NULL), so the optimizer adds no not-null filter
     # that would evaluate the time expression a second time below the join.
     return F.coalesce(F.floor(ms / F.lit(width)).cast("bigint"), F.lit(0).cast("bigint"))
@@ -79,8 +80,8 @@ def _bucketed_anchors(
     anchors: DataFrame, key: str, anchor_ms: str, before_ms: int, after_ms: int, keep: tuple[str, ...]
 ) -> DataFrame:
     width = _bucket_width(before_ms, after_ms)
-    lo = _bucket(F.col(anchor_ms) - F.lit(before_ms), width)
-    hi = _bucket(F.col(anchor_ms) + F.lit(after_ms), width)
+    lo = bucket(F.col(anchor_ms) - F.lit(before_ms), width)
+    hi = bucket(F.col(anchor_ms) + F.lit(after_ms), width)
     return anchors.select(
         F.col(key).alias("_a_key"),
         F.col(anchor_ms).alias("_a_ms"),
@@ -111,7 +112,7 @@ def near_anchor(
     """
     width = _bucket_width(before_ms, after_ms)
     a = _bucketed_anchors(anchors.select(key, anchor_ms).distinct(), key, anchor_ms, before_ms, after_ms, ())
-    e = events.withColumn("_e_bucket", _bucket(F.col(event_ms), width))
+    e = events.withColumn("_e_bucket", bucket(F.col(event_ms), width))
     cond = (
         (e[key] == a["_a_key"])
         & (e["_e_bucket"] == a["_a_bucket"])
@@ -145,7 +146,7 @@ def anchor_event_pairs(
     """
     width = _bucket_width(before_ms, after_ms)
     a = _bucketed_anchors(anchors, key, anchor_ms, before_ms, after_ms, anchor_cols)
-    e = events.withColumn("_e_bucket", _bucket(F.col(event_ms), width))
+    e = events.withColumn("_e_bucket", bucket(F.col(event_ms), width))
     cond = (
         (a["_a_key"] == e[key])
         & (a["_a_bucket"] == e["_e_bucket"])

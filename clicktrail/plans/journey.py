@@ -20,7 +20,7 @@ empty visitor survives as a bounce and simply never matches an event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.measures import rate
@@ -140,6 +140,31 @@ def search_page_events(named_events: DataFrame) -> DataFrame:
     return named_events.where((F.col("visitor_id") != "") & (F.col("event_name") != "") & is_search_page())
 
 
+def dwell_by_query(bounce_lines: DataFrame, watch_terms: DataFrame, term: str = "term") -> DataFrame:
+    """How long visitors stayed on the results of each watched query, bounced against kept searches.
+
+    A percentile is the smallest dwell that at least that share of the lines don't exceed. Lines
+    are counted per dwell first, so the ordering sees each distinct dwell once.
+    """
+    lines = in_list(guarded_bounce_lines(bounce_lines), watch_terms, "query", term)
+    dwell = F.when(F.col("dwell").rlike(r"\A[0-9]{1,9}\z"), F.col("dwell").try_cast("bigint"))
+    counts = lines.groupBy("query", is_bounce("bounce").alias("bounced"), dwell.alias("dwell")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("n_dwell", F.when(F.col("dwell").isNotNull(), F.col("n")).otherwise(0))
+    group = Window.partitionBy("query", "bounced")
+    counts = counts.withColumns({"up_to": F.sum("n_dwell").over(group.orderBy("dwell")), "all": F.sum("n_dwell").over(group)})
+    percentiles = [
+        F.min(F.when(100 * F.col("up_to") >= percent * F.col("all"), F.col("dwell"))).alias(f"p{percent}") for percent in (25, 50, 75, 90)
+    ]
+    return counts.groupBy("query", "bounced").agg(
+        F.sum("n").alias("n_lines"),
+        F.sum("n_dwell").alias("n_dwell"),
+        F.try_divide(F.sum(F.col("dwell") * F.col("n")).cast("double"), F.sum("n_dwell").cast("double")).alias("avg_dwell"),
+        F.min("dwell").alias("min_dwell"),
+        *percentiles,
+        F.max("dwell").alias("max_dwell"),
+    )
+
+
 def with_event_ms(events: DataFrame) -> DataFrame:
     return events.withColumn("event_ms", lenient_epoch_millis("event_time"))
 

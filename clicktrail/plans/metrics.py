@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.measures import difference, min_max_score, min_max_score_float, quotient, rate
+from clicktrail.functions.times import day_text, lenient_epoch_millis
+from clicktrail.plans.journey import is_bounce
 from clicktrail.session import checkpointed
 
 
@@ -90,3 +92,23 @@ def query_scores(clean: DataFrame) -> DataFrame:
         min_max_score_float(F.col("avg_score"), score_low, score_high).alias("score_norm"),
         min_max_score_float(F.col("total_gmv"), gmv_low, gmv_high, precision="double").alias("gmv_norm"),
     )
+
+
+def report_audit(clean: DataFrame, bounce_lines: DataFrame) -> DataFrame:
+    """The report's searches and bounces against the bounce log's, per day, query and platform.
+
+    Report rows of one ``stat_id`` are copies and count once. A side that lacks a key has NULL
+    counts, and its row never agrees. Both sides are summed in one shuffle, not joined.
+    """
+    keys = ("stat_date", "query", "platform")
+    report = clean.dropDuplicates(["stat_id"]).select(
+        *keys, F.col("searches").cast("bigint").alias("report_searches"), F.col("bounces").cast("bigint").alias("report_bounces")
+    )
+    log = bounce_lines.select(
+        day_text(lenient_epoch_millis("event_time")).alias("stat_date"), "query", "platform",
+        F.lit(1).cast("bigint").alias("log_searches"), is_bounce("bounce").cast("bigint").alias("log_bounces"),
+    )
+    counts = ("report_searches", "log_searches", "report_bounces", "log_bounces")
+    sums = report.unionByName(log, allowMissingColumns=True).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts))
+    same = (F.col("report_searches") == F.col("log_searches")) & (F.col("report_bounces") == F.col("log_bounces"))
+    return sums.withColumn("agrees", F.coalesce(same, F.lit(False)))

@@ -32,11 +32,11 @@ class Layout:
         return n_fields >= self.min_width
 
 
-# Search-result visits: fields 0 guard token, 1 visitor, 2 query, 6 time, 9 bounce flag.
+# Search-result visits: fields 0 guard token, 1 visitor, 2 query, 5 platform, 6 time, 8 dwell seconds, 9 bounce flag.
 BOUNCE_LOG = Layout(
     "bounce_log",
     10,
-    {"guard": 0, "visitor_id": 1, "query": 2, "event_time": 6, "bounce": 9},
+    {"guard": 0, "visitor_id": 1, "query": 2, "platform": 5, "event_time": 6, "dwell": 8, "bounce": 9},
 )
 
 # App client events; the app log drops trailing empty fields before its width check.
@@ -58,11 +58,11 @@ APP_LOG = Layout(
     keep_trailing_empty=False,
 )
 
-# Ad click log, compared between two snapshots on these five fields.
+# Ad click log. Two snapshots are compared on all of these but the slot and the cost.
 AD_LOG = Layout(
     "ad_log",
     18,
-    {"event_time": 0, "ip": 1, "visitor_id": 3, "ad_id": 4, "rdm": 16},
+    {"event_time": 0, "ip": 1, "slot": 2, "visitor_id": 3, "ad_id": 4, "rdm": 16, "cost": 17},
 )
 
 # Event-code dictionary lines: exactly a code and a name.

@@ -93,11 +93,12 @@ def _field_of(fields: Column, platform: Column, name: str) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message of a known topic with its platform, outcome and fields.
 
     ``outcome`` is 'click' for an accepted message and 'rejected' otherwise;
     rejected messages carry ``reason`` ('null' or 'short') and ``n_fields``.
+    ``keep`` carries other message columns through.
     Works on a batch or a streaming DataFrame.
     """
     platform = platform_for_topic(F.col("topic"))
@@ -105,6 +106,7 @@ def classify(messages: DataFrame) -> DataFrame:
     # predicates on the outcome are evaluated above it and never split again.
     with_parts = messages.select(
         *SOURCE_COLUMNS,
+        *keep,
         platform.alias("platform"),
         F.inline(F.array(F.struct(split_fields(F.col("value")).alias("_f")))),
     ).where(F.col("platform").isNotNull())
@@ -113,6 +115,7 @@ def classify(messages: DataFrame) -> DataFrame:
     reason = F.when(F.col("_f").isNull(), F.lit("null")).when(~accepted, F.lit("short"))
     return with_parts.select(
         *SOURCE_COLUMNS,
+        *keep,
         "platform",
         F.when(accepted, F.lit("click")).otherwise(F.lit("rejected")).alias("outcome"),
         *(F.when(accepted, _field_of(F.col("_f"), F.col("platform"), n)).alias(n) for n in CLICK_FIELDS),
