@@ -75,12 +75,13 @@ REPEAT_CHUNK = 4096
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row repeated ``times`` times (0 removes it); the ``times`` column is dropped.
 
-    Copies are generated in chunks of at most ``REPEAT_CHUNK``, so a key counted
-    millions of times never becomes one huge array.
+    Copies are generated in chunks of at most ``REPEAT_CHUNK``, which are dealt to all
+    tasks, so a key counted millions of times becomes neither one huge array nor one huge task.
     """
     cols = [c for c in df.columns if c != times]
     n = F.col(times).cast("bigint")
     last_chunk = F.floor((n - 1) / F.lit(REPEAT_CHUNK)).cast("bigint")
     chunked = df.where(n > 0).select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+    chunked = chunked.repartition("_chunk", *cols)
     in_chunk = F.least(F.lit(REPEAT_CHUNK).cast("bigint"), F.col("_n") - F.col("_chunk") * REPEAT_CHUNK).cast("int")
     return chunked.select(*cols, F.explode(F.array_repeat(F.lit(True), in_chunk)).alias("_copy")).drop("_copy")

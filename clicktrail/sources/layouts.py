@@ -81,8 +81,12 @@ def require_width(df: DataFrame, layout: Layout, line: str = "line") -> DataFram
 
 
 def with_field_count(df: DataFrame, layout: Layout, line: str = "line", name: str = "n_fields") -> DataFrame:
-    """Adds the line's field count under ``layout``'s split rule."""
-    return df.withColumn(name, field_count(F.col(line), layout.keep_trailing_empty))
+    """Adds the line's field count under ``layout``'s split rule.
+
+    The count comes out of a generator, so filters on it don't split the line again.
+    """
+    counted = F.struct(field_count(F.col(line), layout.keep_trailing_empty).alias(name))
+    return df.select("*", F.inline(F.array(counted)))
 
 
 def parse_lines(

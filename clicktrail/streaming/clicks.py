@@ -25,6 +25,8 @@ values as a snapshot, after which readers only read newer batch folders.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -363,6 +365,24 @@ def read_classified(spark: SparkSession, paths: ClickPaths) -> DataFrame:
 # Running aggregates
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in a disk-backed store, not on the heap.
+
+    A stream resumed from a checkpoint keeps the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _append_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch: readers prune batches older than a snapshot.
@@ -382,7 +402,8 @@ def start_running_aggregate(
         .foreachBatch(_append_batch(output))
         .option("checkpointLocation", checkpoint)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(updates.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _read_updates(spark: SparkSession, output: str, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.times import MS_PER_DAY, MS_PER_HOUR, MS_PER_SECOND, day_text
-from clicktrail.streaming.clicks import classify
+from clicktrail.streaming.clicks import classify, state_on_disk
 
 HISTORY_SCHEMA = (
     "platform string, visitor_id string, page_id string, kind string, event_ms bigint, "
@@ -20,8 +20,6 @@ HISTORY_SCHEMA = (
 )
 HISTORY_COLUMNS = ("platform", "visitor_id", "page_id", "kind", "event_ms", "event_day", "to_url", "cur_url", "refer_url")
 WEB_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def event_millis(platform: str, text: str) -> Column:
@@ -52,14 +50,10 @@ def start_click_history(messages: DataFrame, table: str, checkpoint: str, trigge
     A run with the same ``checkpoint`` resumes after the last committed batch, and nothing is lost
     or doubled. By default it takes what is available, batch by batch, and stops.
     """
-    spark = messages.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
-    try:
-        writer = history_rows(messages).writeStream.format("parquet").partitionBy("event_day").outputMode("append")
-        return writer.option("path", table).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    writer = history_rows(messages).writeStream.format("parquet").partitionBy("event_day").outputMode("append")
+    writer = writer.option("path", table).option("checkpointLocation", checkpoint)
+    with state_on_disk(messages.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_click_history(spark: SparkSession, table: str) -> DataFrame:
