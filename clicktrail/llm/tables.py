@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.session import fresh_dir
 
@@ -29,3 +30,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str, label: str) -> DataFrame:
+    """``df`` with a unique number for every row, kept as a table.
+
+    The numbers go by Spark's partitions. A second scan may be cut otherwise, for example after
+    executors were lost, so all steps have to read the numbers that were written.
+    """
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), label)

@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm.tables import stored
+from clicktrail.llm.tables import numbered, stored
 
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# Records that a reading task holds at once.
+BATCH_BYTES = 8 << 20
+BATCH_RECORDS = 500
 
 
 def payload_digest(payload: Column) -> Column:
@@ -38,8 +41,8 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0, r
     is an empty one. ``date`` is the WARC date of all records.
     """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html"), F.monotonically_increasing_id().alias("row"))
-    pages = pages.withColumn("digest", payload_digest(F.col("html")))
+    pages = pages.select("page_id", "url", payload.alias("html"), payload_digest(payload).alias("digest"))
+    pages = numbered(pages, "row", "captures")
     headers = pages.where(F.octet_length("html") >= min_bytes)
     order = F.struct(F.col("page_id").isNull(), "page_id", "row")
     shared = headers.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -82,31 +85,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column(0):
-                data = memoryview(gzip.decompress(packed.as_py()))
-                rows, at = [], 0
-                while at < len(data):
-                    body = at
-                    fields = {}
-                    while True:
-                        end = _line_end(data, body)
-                        name, colon, value = bytes(data[body:end]).decode().partition(": ")
-                        body = end + 2
-                        if not name:
-                            break
-                        fields[name] = value
-                    end = body + int(fields["Content-Length"])
-                    payload = bytes(data[body + len(HTTP) : end])
-                    response = fields["WARC-Type"] == "response"
-                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if response else fields["WARC-Payload-Digest"][5:]
-                    page = fields.get("Page-ID")
-                    rows.append((
-                        int(page) if page else None, fields["WARC-Type"], fields["WARC-Record-ID"],
-                        fields.get("WARC-Refers-To"), digest, payload if response else None,
-                    ))
-                    at = end + 4
-                for first in range(0, len(rows), 500):
-                    columns = zip(*rows[first : first + 500], strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+                with gzip.open(pa.BufferReader(packed.as_buffer())) as file:
+                    rows, size = [], 0
+                    while fields := _headers(file):
+                        payload = file.read(int(fields["Content-Length"]))[len(HTTP) :]
+                        file.read(4)
+                        response = fields["WARC-Type"] == "response"
+                        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if response else fields["WARC-Payload-Digest"][5:]
+                        page = fields.get("Page-ID")
+                        rows.append((
+                            int(page) if page else None, fields["WARC-Type"], fields["WARC-Record-ID"],
+                            fields.get("WARC-Refers-To"), digest, payload if response else None,
+                        ))
+                        size += len(payload)
+                        if size > BATCH_BYTES or len(rows) == BATCH_RECORDS:
+                            yield table(rows)
+                            rows, size = [], 0
+                    if rows:
+                        yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     names = ["page_id", "record_type", "record_id", "revisits", "payload_digest", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.binary()]
@@ -116,14 +115,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _line_end(data: memoryview, start: int) -> int:
-    """Position of the next line end; header lines are short, so it looks at a few bytes at a time."""
-    step = 256
-    while (at := bytes(data[start : start + step]).find(b"\r\n")) < 0:
-        if start + step >= len(data):
-            raise ValueError("a WARC record ends within its headers")
-        step *= 4
-    return start + at
+def _headers(file: gzip.GzipFile) -> dict[str, str]:
+    """Fields of the next record, none at the end of the file."""
+    fields = {}
+    while line := file.readline().removesuffix(b"\r\n"):
+        name, _, value = line.decode().partition(": ")
+        fields[name] = value
+    return fields
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
