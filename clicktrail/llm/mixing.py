@@ -154,14 +154,13 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def take_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """``docs`` (``_row``, ``text`` and others) as often as the mix takes them.
+    """The documents of ``docs`` (``row`` and the struct ``doc``) as often as the mix takes them.
 
-    ``taken`` has ``_row``, ``size`` and the words ``taken``. The last copy of a document may be
-    cut after a word; a document that the mix doesn't take is left out.
+    ``taken`` has ``row``, ``size`` and the words ``taken``. The last copy of a document may be
+    cut after a word; a document that the mix doesn't take is left out. Returns the fields of ``doc``.
     """
-    taken = taken.where("taken > 0").select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
-    used = docs.join(taken, "_row").withColumn("_copy", copies)
-    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
-    return used.withColumn("text", text).drop("_row", "_size", "_taken", "_copy")
+    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
+    used = docs.select("row", "doc").join(taken.where("taken > 0").select("row", "size", "taken"), "row").withColumn("copy", copies)
+    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(rest >= F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), rest))
+    return used.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm import language, mixing, packing, personal_data, similarity_join
 from clicktrail.llm.queries import tokenizer_file
-from clicktrail.llm.tables import corpus_table, stored
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The stage's texts under unique numbers; the same files give the same numbers."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+from clicktrail.llm.tables import corpus_table, numbered, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,13 +20,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return language.in_known_language(docs, language.fit_languages(docs))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as the struct ``doc``, which keeps its columns apart from others, and its number ``row``."""
+    return numbered(docs.select(F.struct("*").alias("doc")), "row", "numbered-documents")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each class of at least 80% shingle similarity."""
     rows = _numbered(docs)
-    classes = similarity_join.similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = similarity_join.similarity_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     # The later copies are far fewer than the documents that stay.
-    copies = stored(classes.where("doc_id != component_id").select(F.col("doc_id").alias("_row")), "later-copies")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = stored(classes.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "later-copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +43,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes documents by the target weights of their sources: some not at all, some repeatedly."""
     rows = _numbered(docs)
-    placed, targets = mixing.place_documents(rows.select(F.col("_row").alias("doc_id"), "text", "source"))
-    taken = mixing.words_taken(placed, mixing.mix(placed, targets)).select(F.col("doc_id").alias("_row"), "size", "taken")
+    placed, targets = mixing.place_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
+    taken = mixing.words_taken(placed, mixing.mix(placed, targets)).select(F.col("doc_id").alias("row"), "size", "taken")
     texts = mixing.take_texts(rows, stored(taken, "words-taken"))
-    return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
