@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.tables import stored
@@ -147,20 +147,13 @@ def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     return with_words.unionByName(without).withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its ``n``-th word."""
-    pattern = F.concat(F.lit("^(?:[ \\t-\\r]*+[^ \\t-\\r]++){"), n.cast("string"), F.lit("}+"))
-    return F.call_function("regexp_extract", text, pattern, F.lit(0))
-
-
 def take_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """The documents of ``docs`` (``row`` and the struct ``doc``) as often as the mix takes them.
 
-    ``taken`` has ``row``, ``size`` and the words ``taken``. The last copy of a document may be
-    cut after a word; a document that the mix doesn't take is left out. Returns the fields of ``doc``.
+    ``taken`` has ``row``, ``size`` and the words ``taken``. Texts stay whole: a last copy of
+    which the mix takes at least half is kept, any other is left out. So every source stays
+    within half a document of its target. Returns the fields of ``doc``.
     """
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    used = docs.select("row", "doc").join(taken.where("taken > 0").select("row", "size", "taken"), "row").withColumn("copy", copies)
-    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(rest >= F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), rest))
-    return used.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    used = taken.where("taken > 0").select("row", copies.alias("copies")).where("copies > 0")
+    return docs.select("row", "doc").join(used, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -41,12 +41,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes documents by the target weights of their sources: some not at all, some repeatedly."""
+    """Takes whole documents by the target weights of their sources: some not at all, some repeatedly."""
     rows = _numbered(docs)
     placed, targets = mixing.place_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
     taken = mixing.words_taken(placed, mixing.mix(placed, targets)).select(F.col("doc_id").alias("row"), "size", "taken")
-    texts = mixing.take_texts(rows, stored(taken, "words-taken"))
-    return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixing.take_texts(rows, stored(taken, "words-taken"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from clicktrail.llm.mixing import source_targets
 from clicktrail.llm.tables import stored
 
 # The last columns bear names that the stages use inside.
@@ -63,6 +64,19 @@ def test_stages_keep_columns_and_clean_documents(spark, docs):
     assert pieces == results["mix"].count()
 
 
+def test_mix_keeps_texts_whole(spark):
+    # Many small sources, so that the targets of most end inside a document.
+    rng = random.Random(6)
+    texts = [" ".join(f"w{i}x{k}" for k in range(rng.randint(5, 200))) for i in range(60)]
+    made = spark.createDataFrame([row(i, text, "en", f"s{i % 20:02}") for i, text in enumerate(texts)], SCHEMA)
+    mixed = corpus_pipeline.mixed_sources(spark, made, "").collect()
+    assert all(r.text == texts[r.doc_id] and r.n_chars == len(r.text) for r in mixed)
+    sizes = [[len(text.split()) for text in texts[i::20]] for i in range(20)]
+    for i, target in enumerate(source_targets([sum(own) for own in sizes])):
+        taken = sum(len(r.text.split()) for r in mixed if r.source == f"s{i:02}")
+        assert abs(taken - target) <= max(sizes[i])
+
+
 def test_stages_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
