@@ -1,8 +1,10 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 A sketch grows with its document, so sketches of very unequal documents still tell how much
-of one lies in the other, and the sketch of a union is the union of the sketches. Only
-built-in Spark expressions are used.
+of one lies in the other, and the sketch of a union is the union of the sketches. The fraction
+is the whole range unless given: a text of ten words has only six shingles, and without some
+of them its likeness to a text that shares much could be 0. Only built-in Spark expressions
+are used.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from clicktrail.llm.quality_rules import WORD, let
 
 SHINGLE_WORDS = 5
 HASH_RANGE = 1 << 32
+KEEP = 1.0
 
 
-def sketch(text: Column, keep: float = 0.125) -> Column:
+def sketch(text: Column, keep: float = KEEP) -> Column:
     """Sorted distinct hashes of the text's runs of five words, cut at ``keep`` of the range.
 
     Where none is that small, the smallest one stands for the text. A text of fewer words is
@@ -32,7 +35,7 @@ def sketch(text: Column, keep: float = 0.125) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), hashes)
 
 
-def merged(a: Column, b: Column, keep: float = 0.125) -> Column:
+def merged(a: Column, b: Column, keep: float = KEEP) -> Column:
     """Sketch of two texts together."""
     both = F.array_sort(F.array_union(a, b))
     return let(both, lambda x: let(F.filter(x, lambda h: h < int(keep * HASH_RANGE)), lambda low: F.when(F.size(low) > 0, low).otherwise(F.slice(x, 1, 1))))

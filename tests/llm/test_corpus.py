@@ -140,6 +140,20 @@ def test_fingerprints(docs, texts, nothing):
     assert fingerprints.successor_likeness(nothing).count() == 0
 
 
+def test_likeness_of_short_texts(spark):
+    rng = random.Random(5)
+    pairs = []
+    for i in range(400):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(10 + i % 71)]
+        cut = rng.randint(len(words) // 2, len(words))
+        pairs.append((" ".join(words), " ".join(words[:cut] + ["other"] * (len(words) - cut))))
+    made = spark.createDataFrame(pairs, "a string, b string")
+    got = made.select("a", "b", fingerprints.containment(fingerprints.sketch(made.a), fingerprints.sketch(made.b)).alias("near")).collect()
+    for r in got:
+        a, b = ({tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (r.a.split(), r.b.split()))
+        assert r.near == pytest.approx(len(a & b) / min(len(a), len(b)))
+
+
 def test_personal_data(spark):
     # Made-up personal data, and look-alikes that must stay.
     lines = [
