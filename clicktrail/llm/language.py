@@ -119,10 +119,15 @@ def language_shares(likelihood: np.ndarray, counts: np.ndarray, rounds: int = 6)
     return best, full
 
 
-def _infer(known: LanguageModel, texts: pa.Array, lettered: np.ndarray) -> tuple[list[str], np.ndarray, list[list[tuple[str, float]]]]:
-    """Main language, its score and the selected set of every text."""
+def _infer(
+    known: LanguageModel, texts: pa.Array, lettered: np.ndarray
+) -> tuple[list[str], np.ndarray, list[list[tuple[str, float]]], np.ndarray]:
+    """Main language, its score, the selected set of every text, and the share of words that the set explains.
+
+    A word is explained if a language of the set makes it likelier than windows drawn evenly would.
+    """
     lang = [UNKNOWN] * len(texts)
-    score = np.zeros(len(texts))
+    score, explained = np.zeros(len(texts)), np.zeros(len(texts))
     sets: list[list[tuple[str, float]]] = [[] for _ in lang]
     for first, end, data, offsets in text_chunks(texts):
         buckets, starts, ends, ranges = _letter_windows(data, offsets)
@@ -132,15 +137,18 @@ def _infer(known: LanguageModel, texts: pa.Array, lettered: np.ndarray) -> tuple
             continue
         bounds = np.stack([starts, ends], axis=1).ravel()
         fit = np.add.reduceat(known.scores[buckets], bounds)[::2] / WIDTH
-        fit = fit[np.repeat(np.isin(np.arange(end - first), rows), counts)]
+        own = np.repeat(np.isin(np.arange(end - first), rows), counts)
+        fit, even = fit[own], (starts - ends)[own] * (BITS * np.log(2) / WIDTH)
         likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
         chosen, full = language_shares(likelihood, counts[rows])
         top = np.where(chosen > 0, full + 1, 0).argmax(axis=1)
+        best = np.where(np.repeat(chosen > 0, counts[rows], axis=0), fit, -np.inf).max(axis=1)
+        explained[rows + first] = np.add.reduceat(best > even, np.cumsum(counts[rows]) - counts[rows], dtype=np.int64) / counts[rows]
         for k, row in enumerate((rows + first).tolist()):
             lang[row] = known.languages[top[k]]
             score[row] = min(float(full[k, top[k]]), 1.0)
             sets[row] = [(known.languages[j], float(chosen[k, j])) for j in np.flatnonzero(chosen[k])]
-    return lang, score, sets
+    return lang, score, sets, explained
 
 
 def _has_letter(text: str) -> Column:
@@ -158,7 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, score, sets = _infer(shipped.value, batch.column("text"), batch.column("lettered").to_numpy(zero_copy_only=False))
+            lang, score, sets, _ = _infer(shipped.value, batch.column("text"), batch.column("lettered").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(sets, pa.map_(pa.string(), pa.float64()))],
                 names=["doc_id", "lang_pred", "score", "languages"],
@@ -169,8 +177,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text is mostly in one known language."""
+def in_known_language(docs: DataFrame, model: LanguageModel, min_explained: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is mostly in known languages.
+
+    The languages selected for a text count together, so a text in several of them stays.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     flag = "lettered"
     while flag in docs.columns:
@@ -178,8 +189,8 @@ def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float =
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, score, _ = _infer(shipped.value, batch.column("text"), batch.column(flag).to_numpy(zero_copy_only=False))
-            yield batch.filter(pa.array((np.array(lang) != UNKNOWN) & (score >= min_score)))
+            lang, _, _, explained = _infer(shipped.value, batch.column("text"), batch.column(flag).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array((np.array(lang) != UNKNOWN) & (explained >= min_explained)))
 
     marked = docs.withColumn(flag, _has_letter("text"))
     return marked.mapInArrow(keep, marked.schema).drop(flag)

@@ -16,7 +16,7 @@ from clicktrail.llm.tables import corpus_table, numbered, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters, or with less than half in any one known language."""
+    """Drops documents without letters, or with less than half in known languages."""
     return language.in_known_language(docs, language.fit_languages(docs))
 
 

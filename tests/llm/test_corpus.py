@@ -236,3 +236,20 @@ def test_learned_models(spark):
     empty = made.limit(0)
     assert language.identify_languages(made, language.fit_languages(empty)).where("lang_pred != 'und'").count() == 0
     assert quality_model.score_quality(empty, quality_model.fit_quality(empty, empty)).count() == 0
+
+
+def test_texts_in_several_known_languages_stay(spark):
+    rng = random.Random(7)
+    syllables = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ß"], "fr": ["eau", "que", "ç"], "pl": ["prz", "ów", "ł"]}
+
+    def text(lang: str, n: int) -> str:
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
+    labelled = spark.createDataFrame([(i, text(lang, 40), lang) for i, lang in enumerate([*syllables] * 60)], "doc_id long, text string, lang string")
+    known = language.fit_languages(labelled)
+    mixed = [" ".join(text(lang, 120 // n) for lang in rng.sample([*syllables], n)) for n in [2, 3] * 20]
+    # Made-up words of no known language, alone and as most of a text.
+    strange = ["".join(rng.choices("bcdfjkmvxyz", k=7)) for _ in range(90)]
+    rows = [*enumerate(mixed), (100, " ".join(strange)), (101, " ".join([text("en", 30), *strange])), (102, " ".join([text("en", 60), *strange[:30]]))]
+    kept = language.in_known_language(spark.createDataFrame(rows, "doc_id long, text string"), known)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(len(mixed)), 102]
