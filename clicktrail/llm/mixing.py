@@ -107,8 +107,8 @@ def place_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
 
 
 def mix(placed: DataFrame, targets: list[float], block_words: int = 4096) -> DataFrame:
-    """The mix as pieces of documents: ``slot`` (ascending), ``source_no``, ``at``, ``copy``,
-    ``from_word`` and ``n_words``.
+    """The mix as pieces of documents: ``slot`` (ascending), ``doc_id``, its ``size``, ``source_no``,
+    ``at``, ``copy``, ``from_word`` and ``n_words``.
 
     Every source gives its target in whole words. A document larger than a block is spread
     over several slots; a source asked for more than it has starts again with ``copy`` 1.
@@ -126,7 +126,7 @@ def mix(placed: DataFrame, targets: list[float], block_words: int = 4096) -> Dat
     used = used.withColumn("block", block)
     low = F.greatest("start", F.col("block") * block_words)
     pieces = used.select(
-        "doc_id", "source_no", "at", "copy", "block", (low - F.col("start")).alias("from_word"),
+        "doc_id", "size", "source_no", "at", "copy", "block", (low - F.col("start")).alias("from_word"),
         (F.least("end", (F.col("block") + 1) * block_words) - low).alias("n_words"),
     )
     if slots is None:
@@ -139,21 +139,22 @@ def mix(placed: DataFrame, targets: list[float], block_words: int = 4096) -> Dat
 
 
 def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``placed`` with the words that the mix takes of each row, repeats counted."""
-    taken = pieces.groupBy("source_no", "at").agg(F.sum("n_words").alias("taken"))
+    """``placed`` with the words that the mix takes of each row, repeats counted, and the first ``slot`` that holds some.
+
+    Rows that the mix doesn't take have no slot.
+    """
+    taken = pieces.groupBy("source_no", "at").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
     worded = F.col("size") > 0
     with_words = placed.where(worded).join(taken, ["source_no", "at"], "left")
-    without = placed.where(~worded).withColumn("taken", F.lit(0).cast("long"))
+    without = placed.where(~worded).withColumns({"taken": F.lit(0).cast("long"), "slot": F.lit(None).cast("long")})
     return with_words.unionByName(without).withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def take_texts(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The documents of ``docs`` (``row`` and the struct ``doc``) as often as the mix takes them.
+def whole_copies(pieces: DataFrame) -> DataFrame:
+    """The copies of documents that the mix takes at least half of: ``doc_id``, ``copy``, ``at`` and the first ``slot``.
 
-    ``taken`` has ``row``, ``size`` and the words ``taken``. Texts stay whole: a last copy of
-    which the mix takes at least half is kept, any other is left out. So every source stays
-    within half a document of its target. Returns the fields of ``doc``.
+    With these taken as a whole and the others left out, every source stays within half a
+    document of its target. ``doc_id`` has to be unique.
     """
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    used = taken.where("taken > 0").select("row", copies.alias("copies")).where("copies > 0")
-    return docs.select("row", "doc").join(used, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    copies = pieces.groupBy("doc_id", "copy", "at", "size").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
+    return copies.where(F.col("taken") * 2 >= F.col("size")).select("doc_id", "copy", "at", "slot")

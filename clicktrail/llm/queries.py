@@ -46,10 +46,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from every document."""
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from every document, and where it begins in the mix."""
     placed, targets = mixing.place_documents(corpus_table(spark, folder, "documents"))
     taken = mixing.words_taken(placed, mixing.mix(placed, targets))
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,11 +41,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes whole documents by the target weights of their sources: some not at all, some repeatedly."""
+    """Takes whole documents by the target weights of their sources: some not at all, some repeatedly.
+
+    They are written in the order of the mix, so every stretch of the result holds the sources by their weights.
+    """
     rows = _numbered(docs)
     placed, targets = mixing.place_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
-    taken = mixing.words_taken(placed, mixing.mix(placed, targets)).select(F.col("doc_id").alias("row"), "size", "taken")
-    return mixing.take_texts(rows, stored(taken, "words-taken"))
+    copies = stored(mixing.whole_copies(mixing.mix(placed, targets)).withColumnRenamed("doc_id", "row"), "copies-taken")
+    return rows.join(copies, "row").orderBy("slot", "copy", "at").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

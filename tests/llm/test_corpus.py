@@ -193,7 +193,7 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     assert len(rows) == len(texts)
     by_source = {}
     for r in rows:
-        assert r.taken <= 3 * r.size
+        assert r.taken <= 3 * r.size and (r.slot is None) == (r.taken == 0)
         by_source.setdefault((r.source, r.target), []).append(r.taken)
     assert all(abs(sum(taken) - target) <= 1 for (_, target), taken in by_source.items())
     assert mixing.source_targets([10, 1000, 1000]) == pytest.approx([30, 792, 1188])

@@ -77,6 +77,17 @@ def test_mix_keeps_texts_whole(spark):
         assert abs(taken - target) <= max(sizes[i])
 
 
+def test_mix_is_written_in_its_order(spark):
+    texts = {i: " ".join([f"w{i}"] * 1_500) for i in range(240)}
+    made = spark.createDataFrame([row(i, text, "en", f"s{i // 80}") for i, text in texts.items()], SCHEMA)
+    mixed = corpus_pipeline.mixed_sources(spark, made, "").select("source").collect()
+    # Weights 1, 2 and 3 hold in every quarter, up to a few blocks.
+    quarter = len(mixed) // 4
+    for first in range(0, 4 * quarter, quarter):
+        found = Counter(r.source for r in mixed[first : first + quarter])
+        assert all(abs(found[f"s{k}"] / quarter - (k + 1) / 6) < 0.12 for k in range(3))
+
+
 def test_stages_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
