@@ -3,8 +3,7 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 
 - Documents with equal sets share all answers, so each distinct set is joined once.
-- Similar sets share a shingle among their rarest ones. Only those are indexed, with the size
-  of the set, and the lists of the index are skipped beyond the sizes that can be similar.
+- Similar sets share a shingle among their rarest ones. Only those are indexed.
 - Within a list, no pairs are formed. Every set meets the list's first set, the pivot, and its
   differences from the pivot give its overlaps with the others: they equal the pivot's known
   overlaps plus or minus the few shingles that differ.
