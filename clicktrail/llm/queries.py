@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import fingerprints, language, mixing, packing, personal_data, quality_model, quality_rules, repeated_passages, similarity_join, web_archive
+from clicktrail.llm import fingerprints, language, mixing, packing, personal_data, quality_model, quality_rules, repeated_passages, secret_scan, similarity_join, web_archive
 from clicktrail.llm.tables import corpus_table
 from clicktrail.session import fresh_dir
 
@@ -77,6 +77,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets in every document."""
+    found = secret_scan.find_secrets(corpus_table(spark, folder, "documents"))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.STRICT_KINDS]
+    base, spans = (personal_data.span_list(F.col(name)) for name in ("base", "spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and their likeness."""
     found = fingerprints.successor_likeness(corpus_table(spark, folder, "documents"))
