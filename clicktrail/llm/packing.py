@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.tables import stored
+from clicktrail.llm.text_arrays import mixed
 from clicktrail.llm.word_encoder import encoder_for
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int, keep_ids: bool = False) -> DataFrame:
     """One row per piece of each row of ``docs`` (``doc_id``, ``text``): its token ids, an end
     id after the last, cut every ``max_tokens`` ids. ``part`` and ``nth`` number the pieces of
-    one length within a task.
+    one length within a task. The ids themselves come along as 32-bit numbers if wanted.
 
     The tokenizer must treat white space as a boundary: each distinct word is encoded once.
     A null text is an empty one, whose only token is the end id.
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens:
                 for piece, start in enumerate(range(0, len(ids), 4 * max_tokens)):
                     own = ids[start : start + 4 * max_tokens]
                     length = len(own) // 4
-                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), part, seen[length]))
+                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), part, seen[length], own)[: len(names)])
                     seen[length] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names
@@ -56,6 +57,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens:
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    if keep_ids:
+        names, types, schema = [*names, "ids"], [*types, pa.binary()], f"{schema}, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
@@ -123,13 +126,16 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int,
     return slots
 
 
-def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int = 4096, keep_ids: bool = False) -> DataFrame:
     """Every piece of every row of ``docs`` with its ``sequence_id`` and ``offset``.
 
     Repeated rows are packed as often as they occur, rows without an id too. Each sequence
     is filled from offset 0 without gaps. An empty table gives an empty result.
+
+    With ``keep_ids`` the token ids of each piece come along, so that the sequences can be put
+    together. In the order of their ids, sequences of all lengths and sources are mixed.
     """
-    pieces = stored(token_pieces(docs, tokenizer_json, end_id, max_tokens), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer_json, end_id, max_tokens, keep_ids), "pieces")
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
@@ -147,14 +153,17 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             slot = slots[np.searchsorted(slots[:, 0] * widest + slots[:, 1], length * widest + rank, "right") - 1]
             turn, seat = np.divmod(rank - slot[:, 1], slot[:, 3])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(slot[:, 4] + turn), pa.array(slot[:, 5] + seat * length)],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"],
-            )
-
+            # The plan numbers sequences by their longest piece; mixing the bits shuffles them.
+            sequence = mixed((slot[:, 4] + turn).astype(np.uint64)).view(np.int64)
+            columns = [*batch.columns[:5], pa.array(sequence), pa.array(slot[:, 5] + seat * length)]
+            if keep_ids:
+                ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids)))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long" + ", ids array<int>" * keep_ids
+    names = [column.split()[0] for column in schema.split(", ")]
     ranked = pieces.join(firsts, ["length", "part"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank")
-    )
-    return ranked.mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank"), *["ids"] * keep_ids
     )
+    return ranked.mapInArrow(place, schema)

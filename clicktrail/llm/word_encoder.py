@@ -48,7 +48,6 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize if cuts_at_letters(tokenizer_json) else None
         self.characters = _byte_characters()
         self.words: dict[str, bytes] = {}

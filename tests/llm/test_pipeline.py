@@ -88,6 +88,39 @@ def test_mix_is_written_in_its_order(spark):
         assert all(abs(found[f"s{k}"] / quarter - (k + 1) / 6) < 0.12 for k in range(3))
 
 
+def test_result_holds_whole_sequences(spark):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(["the", "wh", "ing"], k=(50, 400, 6_000)[i % 3])) for i in range(90)}
+    made = spark.createDataFrame([row(i, text, "en", f"s{i % 3}") for i, text in texts.items()], SCHEMA)
+    rows = corpus_pipeline.packed(spark, made, "").collect()
+    tokenizer = Tokenizer.from_str(corpus_pipeline.tokenizer_file())
+    sequences, found = {}, {i: [] for i in texts}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        sequence = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(sequence) and r.length == len(r.ids)
+        sequence += r.ids
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        found[r.doc_id] += sequences[r.sequence_id][r.offset : r.offset + r.length]
+    assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
+
+
+def test_every_stretch_of_sequences_meets_the_weights(spark):
+    # Sources of very different lengths, with a sixth, a third and half of all words.
+    texts = [(f"s{k}", " ".join([f"w{k}"] * size)) for k, size, n in [(0, 1_900, 60), (1, 300, 760), (2, 60, 5_700)] for _ in range(n)]
+    made = spark.createDataFrame([row(i, text, "en", source) for i, (source, text) in enumerate(texts)], SCHEMA)
+    rows = sorted(corpus_pipeline.packed(spark, made, "").drop("ids").collect(), key=lambda r: r.sequence_id)
+    whole, quarter = Counter(), Counter()
+    order = {number: k for k, number in enumerate(dict.fromkeys(r.sequence_id for r in rows))}
+    for r in rows:
+        source = texts[r.doc_id][0]
+        whole[source] += r.length
+        quarter[source] += r.length * (4 * order[r.sequence_id] < len(order))
+    for source, length in whole.items():
+        assert abs(quarter[source] / quarter.total() - length / whole.total()) < 0.12
+
+
 def test_stages_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
