@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm.tables import stored
 from clicktrail.llm.text_arrays import mixed
 from clicktrail.llm.word_encoder import encoder_for
+from clicktrail.session import fresh_dir
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int, keep_ids: bool = False) -> DataFrame:
@@ -132,10 +133,13 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int
     Repeated rows are packed as often as they occur, rows without an id too. Each sequence
     is filled from offset 0 without gaps. An empty table gives an empty result.
 
-    With ``keep_ids`` the token ids of each piece come along, so that the sequences can be put
-    together. In the order of their ids, sequences of all lengths and sources are mixed.
+    In the order of their ids, sequences of all lengths and sources are mixed.
+
+    With ``keep_ids`` the token ids are kept in a table of their own, which is not shuffled.
+    ``pieces`` names its folder, ``part`` and ``nth`` the piece, for :func:`token_sequences`.
     """
-    pieces = stored(token_pieces(docs, tokenizer_json, end_id, max_tokens, keep_ids), "pieces")
+    path = fresh_dir(docs.sparkSession, "pieces")
+    pieces = stored(token_pieces(docs, tokenizer_json, end_id, max_tokens, keep_ids), "pieces", path)
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
@@ -155,15 +159,30 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int
             turn, seat = np.divmod(rank - slot[:, 1], slot[:, 3])
             # The plan numbers sequences by their longest piece; mixing the bits shuffles them.
             sequence = mixed((slot[:, 4] + turn).astype(np.uint64)).view(np.int64)
-            columns = [*batch.columns[:5], pa.array(sequence), pa.array(slot[:, 5] + seat * length)]
-            if keep_ids:
-                ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids)))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long" + ", ids array<int>" * keep_ids
-    names = [column.split()[0] for column in schema.split(", ")]
+            columns = [*batch.columns[:7], pa.array(sequence), pa.array(slot[:, 5] + seat * length)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:7], "sequence_id", "offset"])
+
     ranked = pieces.join(firsts, ["length", "part"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank"), *["ids"] * keep_ids
+        "doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", (F.col("first") + F.col("nth")).alias("rank")
     )
-    return ranked.mapInArrow(place, schema)
+    places = ranked.mapInArrow(
+        place, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long, sequence_id long, offset long"
+    )
+    return places.withColumn("pieces", F.lit(path)) if keep_ids else places.drop("part", "nth")
+
+
+def token_sequences(places: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids`` of every sequence in the result of :func:`pack` with ``keep_ids``."""
+    first = places.select("pieces").first()
+    if first is None:
+        return places.sparkSession.createDataFrame([], "sequence_id long, ids array<int>")
+    pieces = places.sparkSession.read.parquet(first.pieces).select("length", "part", "nth", "ids")
+    own = F.struct("offset", "ids")
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(b"".join(own), np.int32) for own in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), pa.array(ids, pa.list_(pa.int32()))], names=["sequence_id", "ids"])
+
+    whole = places.join(pieces, ["length", "part", "nth"]).groupBy("sequence_id").agg(F.array_sort(F.collect_list(own))["ids"].alias("ids"))
+    return whole.mapInArrow(joined, "sequence_id long, ids array<int>")

@@ -28,14 +28,14 @@ def bounded_batches(spark: SparkSession, size: str = "2m") -> None:
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once and kept as a table in the shared working folder.
+def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """``df`` computed once and kept as a table in the shared working folder, or at a new ``path``.
 
     Later steps read the files, so a lost executor costs at most its own tasks, and Spark may
     delete the shuffle files of this step as soon as the table is written.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, label)
+    path = path or fresh_dir(spark, label)
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

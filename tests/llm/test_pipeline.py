@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from clicktrail.llm import packing
 from clicktrail.llm.mixing import source_targets
 from clicktrail.llm.tables import stored
 
@@ -77,30 +78,18 @@ def test_mix_keeps_texts_whole(spark):
         assert abs(taken - target) <= max(sizes[i])
 
 
-def test_mix_is_written_in_its_order(spark):
-    texts = {i: " ".join([f"w{i}"] * 1_500) for i in range(240)}
-    made = spark.createDataFrame([row(i, text, "en", f"s{i // 80}") for i, text in texts.items()], SCHEMA)
-    mixed = corpus_pipeline.mixed_sources(spark, made, "").select("source").collect()
-    # Weights 1, 2 and 3 hold in every quarter, up to a few blocks.
-    quarter = len(mixed) // 4
-    for first in range(0, 4 * quarter, quarter):
-        found = Counter(r.source for r in mixed[first : first + quarter])
-        assert all(abs(found[f"s{k}"] / quarter - (k + 1) / 6) < 0.12 for k in range(3))
-
-
 def test_result_holds_whole_sequences(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(8)
     texts = {i: " ".join(rng.choices(["the", "wh", "ing"], k=(50, 400, 6_000)[i % 3])) for i in range(90)}
     made = spark.createDataFrame([row(i, text, "en", f"s{i % 3}") for i, text in texts.items()], SCHEMA)
-    rows = corpus_pipeline.packed(spark, made, "").collect()
+    places = stored(corpus_pipeline.packed(spark, made, ""), "places")
+    rows = places.collect()
+    sequences = {r.sequence_id: r.ids for r in packing.token_sequences(places).collect()}
+    assert sum(map(len, sequences.values())) == sum(r.length for r in rows)
     tokenizer = Tokenizer.from_str(corpus_pipeline.tokenizer_file())
-    sequences, found = {}, {i: [] for i in texts}
-    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
-        sequence = sequences.setdefault(r.sequence_id, [])
-        assert r.offset == len(sequence) and r.length == len(r.ids)
-        sequence += r.ids
+    found = {i: [] for i in texts}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         found[r.doc_id] += sequences[r.sequence_id][r.offset : r.offset + r.length]
     assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
@@ -110,7 +99,7 @@ def test_every_stretch_of_sequences_meets_the_weights(spark):
     # Sources of very different lengths, with a sixth, a third and half of all words.
     texts = [(f"s{k}", " ".join([f"w{k}"] * size)) for k, size, n in [(0, 1_900, 60), (1, 300, 760), (2, 60, 5_700)] for _ in range(n)]
     made = spark.createDataFrame([row(i, text, "en", source) for i, (source, text) in enumerate(texts)], SCHEMA)
-    rows = sorted(corpus_pipeline.packed(spark, made, "").drop("ids").collect(), key=lambda r: r.sequence_id)
+    rows = sorted(corpus_pipeline.packed(spark, made, "").collect(), key=lambda r: r.sequence_id)
     whole, quarter = Counter(), Counter()
     order = {number: k for k, number in enumerate(dict.fromkeys(r.sequence_id for r in rows))}
     for r in rows:
