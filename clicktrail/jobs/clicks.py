@@ -8,14 +8,17 @@ output folder under the working folder, and returns what it committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clicktrail.plans import click_paths
+from clicktrail.plans import click_paths, page_rank
 from clicktrail.session import fresh_dir
 from clicktrail.sources.tables import CLIENT_MESSAGES, read_table, table_path
 from clicktrail.streaming import clicks as S
-from clicktrail.streaming import history
+from clicktrail.streaming import history, visits
 
 
 def _paths(spark: SparkSession, label: str) -> S.ClickPaths:
@@ -103,6 +106,32 @@ def visitor_click_paths(spark: SparkSession, folder: str) -> DataFrame:
     return click_paths.visitor_click_paths(history.history_rows(messages))
 
 
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors end up who follow the usual steps from page to page."""
+    messages = read_table(spark, folder, CLIENT_MESSAGES, *S.SOURCE_COLUMNS, "value")
+    return page_rank.page_importance(history.history_rows(messages))
+
+
+def _until_closed(spark: SparkSession, folder: str, start: Callable[[DataFrame, str, str], StreamingQuery], label: str) -> str:
+    """Runs a job over the stored messages, and once more after their end, so that nothing stays open."""
+    root = fresh_dir(spark, label)
+    clicks = visits.timed_clicks(_messages(spark, folder), visits.open_clock(spark, f"{root}/clock"))
+    start(clicks, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    visits.close_clock(spark, f"{root}/clock")
+    start(clicks, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return f"{root}/result"
+
+
+def live_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit over all platforms, issued by the stream when it is over."""
+    return spark.read.schema(visits.SESSION_SCHEMA).parquet(_until_closed(spark, folder, visits.start_sessions, "visitor-sessions"))
+
+
+def platform_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors who carried on in another client, issued by the stream once no late click can change it."""
+    return visits.read_switches(spark, _until_closed(spark, folder, visits.start_switches, "platform-switches"))
+
+
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Message values delivered two or more times within a topic."""
     messages = read_table(spark, folder, CLIENT_MESSAGES, "topic", "kafka_ts", "value").where(F.col("value").isNotNull())
