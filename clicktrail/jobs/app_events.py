@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.jobs.journey import dictionary_of, named_events_of, search_events_of
 from clicktrail.operators.aggregates import match_share, top_k
-from clicktrail.plans import funnel
+from clicktrail.plans import active_visitors as daily
+from clicktrail.plans import event_chains, funnel
 from clicktrail.plans import journey as J
 from clicktrail.session import fresh_dir
 from clicktrail.sources.layouts import APP_LOG, BOUNCE_LOG, EVENT_DICTIONARY, parse_lines
@@ -110,6 +111,18 @@ def search_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.search_funnel(read_table(spark, folder, APP_LINES, "line"), dictionary_of(spark, folder))
 
 
+def frequent_event_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of events that at least two visitors and one in a hundred go through."""
+    return event_chains.frequent_chains(event_chains.session_events(read_table(spark, folder, APP_LINES, "line"), dictionary_of(spark, folder)))
+
+
+def active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors of each day, and of the 7 and 30 days that end with it, from stored daily summaries."""
+    summaries = fresh_dir(spark, "daily-visitors")
+    daily.add_lines(read_table(spark, folder, APP_LINES, "line"), summaries)
+    return daily.active_visitors(daily.merged_summaries(spark, summaries))
+
+
 def spread_log(spark: SparkSession, source: str, output: str, parts: int = 10) -> DataFrame:
     """Rewrites a log that can't be split, such as one gzip file, into ``parts`` even text files.
 

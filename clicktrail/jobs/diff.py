@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.plans import diff as D
 from clicktrail.plans import spend
+from clicktrail.plans.changes import explained_changes
 from clicktrail.sources.tables import AD_LOG_NEW, AD_LOG_OLD, BOUNCE_LINES, read_table
 
 
@@ -63,6 +64,11 @@ def snapshot_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return D.duplicate_keys(D.both_comparison_keys(*_lines(spark, folder)))
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad clicks rewritten in one field between the copies, and those lost or gained."""
+    return explained_changes(counts_of(spark, folder))
+
+
 def ad_cost_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks and spend per ad slot and ad in both copies, with the difference in spend."""
     return spend.cost_by_slot(*_lines(spark, folder))

@@ -20,6 +20,7 @@ from clicktrail.functions.text import normal_form
 from clicktrail.functions.times import hour_start_text, lenient_epoch_millis
 from clicktrail.operators.aggregates import distinct_keys, sorted_value_list, top_k
 from clicktrail.operators.joins import has_match, in_list, lacks_match
+from clicktrail.plans import bounce_shifts, mistypes, searchers
 from clicktrail.plans import journey as J
 from clicktrail.session import checkpointed, fresh_dir
 from clicktrail.sources.layouts import BOUNCE_LOG, parse_lines
@@ -61,9 +62,12 @@ def bounce_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounce_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept events and bounces merged, ordered by visitor then time text."""
-    bounces = bounces_of(spark, folder)
-    kept = J.events_near_bounces(bounces, search_events_of(spark, folder), BEFORE_MS, AFTER_MS)
+    """Kept events and bounces merged, ordered by visitor then time text.
+
+    Sorting samples its input first. Both parts are stored before, so each log is parsed once.
+    """
+    bounces = checkpointed(bounces_of(spark, folder))
+    kept = checkpointed(J.events_near_bounces(bounces, search_events_of(spark, folder), BEFORE_MS, AFTER_MS))
     return J.order_timeline(J.timeline(kept, bounces))
 
 
@@ -218,6 +222,26 @@ def near_miss_queries(spark: SparkSession, folder: str) -> DataFrame:
     return misses.withColumn("_nf", F.coalesce(normal_form("query"), F.lit(""))).join(normal_terms, "_nf").select("query", "term", "n_bounces")
 
 
+def mistyped_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounced queries that are one typing mistake away from a watched term."""
+    return mistypes.mistyped_queries(read_table(spark, folder, BOUNCE_LINES, "line"), read_table(spark, folder, WATCH_TERMS, "term"))
+
+
+def returning_searchers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visitors of each first day come back later, by whether they bounced on it."""
+    return searchers.returning_searchers(read_table(spark, folder, BOUNCE_LINES, "line"))
+
+
+def query_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """What visitors searched for next after a bounced search."""
+    return searchers.query_rewrites(read_table(spark, folder, BOUNCE_LINES, "line"))
+
+
+def bounce_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour at which each query's bounce rate changed most clearly."""
+    return bounce_shifts.bounce_rate_shifts(read_table(spark, folder, BOUNCE_LINES, "line"))
+
+
 def approx_bouncing_visitors_by_query(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct bouncing visitors per watched query (HyperLogLog++, bounded memory)."""
     return bounces_of(spark, folder).groupBy("query").agg(
@@ -313,7 +337,7 @@ def run_bounce_journey(
         "bounce_log": bounce_lines.count(),
         "watchlist": terms.count(),
         "event_dictionary": dictionary_lines.count(),
-        "app_log": app_lines.count(),
+        "app_log": read_lines(spark, app_log).count(),
     }
     n_visitors = distinct_keys(bounces, "visitor_id", "n").first()[0]
     return JourneyResult(ctx, written[""], written["res"], written["merge"], counts, int(n_visitors))
