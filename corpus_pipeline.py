@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm import language, mixing, packing, personal_data, similarity_join
 from clicktrail.llm.queries import tokenizer_file
-from clicktrail.llm.tables import corpus_table, numbered, stored
+from clicktrail.llm.tables import bounded_batches, corpus_table, numbered, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters, or with less than half in known languages."""
+    bounded_batches(spark)
     return language.in_known_language(docs, language.fit_languages(docs))
 
 
@@ -27,6 +28,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each class of at least 80% shingle similarity."""
+    bounded_batches(spark)
     rows = _numbered(docs)
     classes = similarity_join.similarity_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     # The later copies are far fewer than the documents that stay.
@@ -43,17 +45,19 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes whole documents by the target weights of their sources: some not at all, some repeatedly.
 
-    They are written in the order of the mix, so every stretch of the result holds the sources by their weights.
+    Packing orders the result: every stretch of its sequences holds the sources by their weights.
     """
     rows = _numbered(docs)
     placed, targets = mixing.place_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
     copies = stored(mixing.whole_copies(mixing.mix(placed, targets)).withColumnRenamed("doc_id", "row"), "copies-taken")
-    return rows.join(copies, "row").orderBy("slot", "copy", "at").select("doc.*")
+    # The copies grow with the documents, so they are never broadcast.
+    return rows.join(copies.hint("merge"), "row").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents in sequences of 4096 tokens."""
-    return packing.pack(docs, tokenizer_file())
+    """Places of all documents in sequences of 4096 tokens, which ``packing.token_sequences`` puts together."""
+    bounded_batches(spark)
+    return packing.pack(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [
