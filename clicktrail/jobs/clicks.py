@@ -21,14 +21,18 @@ from clicktrail.streaming import clicks as S
 from clicktrail.streaming import history, visits
 
 
+# The most a batch takes of the stored messages, however many files hold them.
+BATCH_BYTES = 1 << 30
+
+
 def _paths(spark: SparkSession, label: str) -> S.ClickPaths:
     root = fresh_dir(spark, label)
     return S.ClickPaths(root, f"{root}/checkpoints")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored messages as a stream, one file to a batch."""
-    return S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES), files_per_batch=1)
+    """The stored messages as a stream, in batches of a bounded size."""
+    return S.read_message_table(spark, table_path(folder, CLIENT_MESSAGES), bytes_per_batch=BATCH_BYTES)
 
 
 def _run(spark: SparkSession, folder: str, label: str, platform: str | None) -> tuple[S.ClickPaths, DataFrame]:

@@ -226,12 +226,20 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def read_message_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored message table (file, folder or glob of Parquet) replayed as a stream."""
+def read_message_table(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stored message table (file, folder or glob of Parquet) replayed as a stream.
+
+    A batch is capped by its files or by their size, not both. Every batch opens and commits all
+    state, so a cap by size suits tables of many small files.
+    """
     schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(_stream_path(path))
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 import os
 import time
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.jobs import clicks as jobs
@@ -212,3 +214,12 @@ def test_broker_records_map_to_message_columns(spark):
     classified = S.classify(messages)
     assert [r.line for r in S.render(S.clicks(classified)).collect()] == ["f16|f7|f9|to: f5|cur: f3|refer: f4"]
     assert [(r.kafka_offset, r.reason) for r in S.quarantine(classified).collect()] == [(43, "null")]
+
+
+@pytest.mark.parametrize("job", [jobs.live_visitor_sessions])
+def test_small_files_share_a_batch(spark, scratch, monkeypatch, job):
+    read_table(spark, data_dir("sf0.001"), "client_messages").repartition(12).write.parquet(f"{scratch}/client_messages.parquet")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda _, label: f"{scratch}/{label}")
+    assert job(spark, scratch).count() > 0
+    batches = [p for p in Path(scratch).glob("**/commits/*") if p.name.isdigit()]
+    assert 1 <= len(batches) <= 4
