@@ -216,7 +216,10 @@ def test_broker_records_map_to_message_columns(spark):
     assert [(r.kafka_offset, r.reason) for r in S.quarantine(classified).collect()] == [(43, "null")]
 
 
-@pytest.mark.parametrize("job", [jobs.live_visitor_sessions])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.live_visitor_sessions, jobs.platform_switches],
+)
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job):
     read_table(spark, data_dir("sf0.001"), "client_messages").repartition(12).write.parquet(f"{scratch}/client_messages.parquet")
     monkeypatch.setattr(jobs, "fresh_dir", lambda _, label: f"{scratch}/{label}")
