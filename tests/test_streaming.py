@@ -218,7 +218,7 @@ def test_broker_records_map_to_message_columns(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.live_visitor_sessions, jobs.platform_switches, jobs.click_history, jobs.click_counts_by_kind],
+    [jobs.live_visitor_sessions, jobs.platform_switches, jobs.click_history, jobs.click_counts_by_kind, jobs.approx_stream_visitors],
 )
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job):
     read_table(spark, data_dir("sf0.001"), "client_messages").repartition(12).write.parquet(f"{scratch}/client_messages.parquet")
