op4_similar_documents: send each set once, and only where it can link

Symptom: Shuffle grew faster than the documents, with the power 1.16 of the input (399 MB on 0.10 GB, 2,582 MB on 0.51 GB).
Evidence: The two steps that compare sets met at one pivot shuffled 8 to 10 times as much on 5 times the documents. Each open set came twice to a task, and full sets went to every pivot they met, not only to those where a link was possible.
Fix: A set comes to a task once, marked as asking, shown or both. Possible partners are kept by pivot, so full sets go only there.
Effect: at 0.6 GB of input CPU 1080 -> 1047 s, shuffle 4.74 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.35 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 11588 -> 9303 s, shuffle 72.91 -> 49.66 GB, spill 0.00 -> 0.00 GB, read 46.00 -> 37.59 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 677 -> 560 s, shuffle 0.47 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 104 MB.

@@ -195,43 +195,46 @@ def links_beyond_pivot(pivot: np.ndarray, sets: list[np.ndarray], open_sets: lis
 
 
 def _in_blocks(members: DataFrame, payload: str) -> DataFrame:
-    """Deals the members of each pivot with ``open`` ones to tasks (``pivot``, ``row``, ``column``).
+    """Deals the members of each pivot with ``open`` ones to tasks (``pivot``, ``block``).
 
-    A task compares one block of the open members (``asks``) with one block of all.
+    Members are laid out in rows and open ones also in columns. A block compares the open members
+    of its column (``asks``) with those of its row (``shown``). A member that is both comes once.
     """
     groups = members.groupBy("pivot").agg(F.count("*").alias("all"), F.sum(F.col("open").cast("int")).alias("opened"))
     groups = stored(groups.where("opened > 0 and all > 1"), "open-groups")
     split = members.join(groups, "pivot").withColumns(
-        {name: F.floor(F.col(count) / BLOCK_SETS).cast("int") + 1 for name, count in (("rows", "all"), ("columns", "opened"))}
+        {name: F.floor(F.col(count) / BLOCK_SETS) + 1 for name, count in (("rows", "all"), ("columns", "opened"))}
     )
-    row = F.pmod(F.xxhash64("node"), F.col("rows")).cast("int")
-    column = F.pmod(F.xxhash64("node", F.lit("open")), F.col("columns")).cast("int")
-    every = [F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("rows", "columns")]
-    shown = split.select("pivot", "node", payload, "open", F.lit(False).alias("asks"), row.alias("row"), every[1].alias("column"))
-    asking = split.where("open").select("pivot", "node", payload, "open", F.lit(True).alias("asks"), every[0].alias("row"), column.alias("column"))
-    return shown.unionByName(asking)
+    split = split.withColumns({"row": F.pmod(F.xxhash64("node"), "rows"), "column": F.pmod(F.xxhash64("node", F.lit("open")), "columns")})
+    shown = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.col("row") * F.col("columns") + column)
+    asking = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: row * F.col("columns") + F.col("column"))
+    blocks = F.explode(F.when(F.col("open"), F.array_union(shown, asking)).otherwise(shown))
+    dealt = split.select("*", blocks.alias("block"))
+    is_shown = F.floor(F.col("block") / F.col("columns")) == F.col("row")
+    asks = F.col("open") & (F.col("block") % F.col("columns") == F.col("column"))
+    return dealt.select("pivot", "node", payload, "open", is_shown.alias("shown"), asks.alias("asks"), "block")
 
 
 def _possible_partners(members: DataFrame, percent: int) -> DataFrame:
-    """``node`` of every set whose summary leaves room for a link with an open one at the same pivot."""
+    """``pivot`` and ``node`` of every set whose summary leaves room for a link with an open one at that pivot."""
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, asks = group.column("node").to_numpy(), group.column("asks").to_numpy()
         counts = [_counts(x) for x in group.column("summary")]
         found = np.zeros(len(nodes), bool)
-        others = np.flatnonzero(~asks)
+        others = np.flatnonzero(group.column("shown").to_numpy())
         widths = np.array([len(counts[i]) for i in others])
         for width in np.unique(widths).tolist():
             same = others[widths == width]
             table = np.stack([counts[i] for i in same])
             for i in np.flatnonzero(asks).tolist():
                 if width // 2 <= len(counts[i]) <= 2 * width:
-                    near = same[maybe_similar(counts[i], table, percent) & (nodes[same] != nodes[i])]
+                    near = same[maybe_similar(counts[i], table, percent) & (same != i)]
                     found[near] = True
                     found[i] |= len(near) > 0
-        return pa.table({"node": nodes[found]})
+        return group.select(["pivot", "node"]).filter(pa.array(found))
 
-    return _in_blocks(members, "summary").groupBy("pivot", "row", "column").applyInArrow(compare, "node long")
+    return _in_blocks(members, "summary").groupBy("pivot", "block").applyInArrow(compare, "pivot long, node long").distinct()
 
 
 def _class_of(classes: dict[int, int], node: int) -> int:
@@ -248,7 +251,7 @@ def _further_links(members: DataFrame, percent: int) -> DataFrame:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
         asks = np.flatnonzero(group.column("asks").to_numpy())
         found = []
-        if 0 < len(asks) < len(sets):
+        if len(asks) and len(sets) > 1:
             # A link inside one class adds nothing; sets linked to the pivot are one class already.
             classes: dict[int, int] = {}
             joined = nodes[~group.column("open").to_numpy()].tolist()
@@ -261,7 +264,7 @@ def _further_links(members: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return _in_blocks(members, "shingles").groupBy("pivot", "row", "column").applyInArrow(compare, "a long, b long")
+    return _in_blocks(members, "shingles").groupBy("pivot", "block").applyInArrow(compare, "a long, b long")
 
 
 def similarity_links(docs: DataFrame, scanned: DataFrame, percent: int) -> DataFrame:
@@ -279,8 +282,8 @@ def similarity_links(docs: DataFrame, scanned: DataFrame, percent: int) -> DataF
     nodes = stored(nodes, "distinct-sets")
     pivot_side = nodes.select(F.col("node").alias("pivot"), F.col("summary").alias("pivot_summary"))
     near = stored(_near_pivots(pairs.join(nodes, "node").join(pivot_side, "pivot"), percent), "near-pivots")
-    partners = _possible_partners(near.withColumn("open", ~F.col("near")), percent)
-    wanted = near.where("near").select(F.explode(F.array("node", "pivot")).alias("node")).union(partners).distinct()
+    partners = stored(_possible_partners(near.withColumn("open", ~F.col("near")), percent), "possible-partners")
+    wanted = near.where("near").select(F.explode(F.array("node", "pivot")).alias("node")).union(partners.select("node")).distinct()
     wanted = stored(wanted.join(nodes, "node").select("node", "doc_id"), "sets-to-read")
 
     with_sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
@@ -288,7 +291,9 @@ def similarity_links(docs: DataFrame, scanned: DataFrame, percent: int) -> DataF
     other = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     linked = stored(_pivot_links(near.where("near").join(sets, "node").join(other, "pivot"), percent), "pivot-links")
     direct = linked.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    members = near.select("pivot", "node").join(linked, ["pivot", "node"], "left").join(sets, "node")
+    # A set may meet many pivots. It is sent only to those where its summary leaves a link possible.
+    members = near.where("near").select("pivot", "node").union(partners).distinct()
+    members = members.join(linked, ["pivot", "node"], "left").join(sets, "node")
     members = members.withColumn("open", ~F.coalesce("linked", F.lit(False)))
     return direct.unionByName(_further_links(members, percent))
 

@@ -109,6 +109,17 @@ def test_links_found_beyond_the_pivot():
     assert found == expected and 0 < len(expected) < 300
 
 
+@pytest.mark.parametrize("block", [2_000, 7])
+def test_sets_meet_once_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", block)
+    made = [(pivot, node, b"", node % 3 > 0) for pivot in (1, 2) for node in range(30)] + [(3, 1, b"", True), (4, 1, b"", False), (4, 2, b"", False)]
+    members = spark.createDataFrame(made, "pivot long, node long, summary binary, open boolean")
+    rows = similarity_join._in_blocks(members, "summary").collect()
+    met = Counter((a.pivot, a.node, b.node) for a in rows if a.asks for b in rows if b.shown and (a.pivot, a.block) == (b.pivot, b.block))
+    assert met == Counter((pivot, a, b) for pivot in (1, 2) for a in range(30) if a % 3 for b in range(30))
+    assert max(Counter((r.pivot, r.block, r.node) for r in rows).values()) == 1
+
+
 @pytest.mark.parametrize("crowd", [1, 10_000])
 def test_repeated_passages(docs, texts, nothing, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
