@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.times import lenient_epoch_millis
 from clicktrail.operators.joins import lookup
 from clicktrail.plans.click_paths import visitor_click_paths
-from clicktrail.session import checkpointed
+from clicktrail.session import checkpointed, fresh_dir
 from clicktrail.sources.layouts import APP_LOG, parse_lines
 
 LEAST_VISITORS = 2
@@ -46,7 +46,10 @@ def frequent_chains(events: DataFrame, least_visitors: int = LEAST_VISITORS, lea
     while True:
         visitors = begun.select("chain", "visitor_id").distinct().groupBy("chain").agg(F.count(F.lit(1)).alias("n_visitors"))
         enough = (F.col("n_visitors") >= least_visitors) & (100 * F.col("n_visitors") >= least_percent * n_all)
-        frequent = checkpointed(visitors.where(enough))
+        # Stored as files, so Spark knows their size and sends the chains to all tasks only while they are few.
+        path = fresh_dir(spark, "frequent-chains")
+        visitors.where(enough).write.parquet(path)
+        frequent = spark.read.schema(visitors.schema).parquet(path)
         if frequent.isEmpty():
             return found
         if length > 1:

@@ -113,6 +113,23 @@ def test_frequent_chains(spark):
     assert event_chains.frequent_chains(made.limit(0)).count() == 0
 
 
+def test_few_frequent_chains_need_no_shuffle_of_the_events(spark, monkeypatch):
+    """Most chains of these made-up events are rare, so there are more of them than Spark would broadcast."""
+    rows = spark.range(40_000).selectExpr("concat('v', id % 4000) visitor_id", "0L session", "id div 4000 + 1 step", "if(id < 20000, 'a', concat('rare', id)) name")
+    plans, threshold = [], "spark.sql.autoBroadcastJoinThreshold"
+    kept = event_chains.checkpointed
+    monkeypatch.setattr(event_chains, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df))
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "64k")
+    try:
+        found = event_chains.frequent_chains(rows).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert {(r.chain, r.n_visitors) for r in found} == {("\t".join("a" * n), 4000) for n in range(2, 6)}
+    joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_chains_of_stored_events(spark):
     folder = data_dir("sf0.001")
     names = {r.event_code: r.event_name for r in app_events.event_dictionary(spark, folder).collect()}
