@@ -321,7 +321,8 @@ def run_bounce_journey(
     bounces = checkpointed(J.watched_bounces(bounce_lines, terms))
     events = J.search_page_events(J.named_app_events(app_lines, dictionary))
     kept = checkpointed(J.events_near_bounces(bounces, events, before_ms, after_ms))
-    ctx = J.order_context(J.context(kept))
+    # Both written and returned, so it is sorted once; the checkpoint keeps the order.
+    ctx = checkpointed(J.order_context(J.context(kept)))
     merged = J.order_timeline(J.timeline(kept, bounces))
     written = write_run(
         {

@@ -112,6 +112,11 @@ def test_context_in_order(spark, journey):
     assert [tuple(r) for r in journey.context.collect()] == [tuple(event_row(k).split("\t")) for k in ("a1", "a5", "a14", "a3", "a13")]
 
 
+def test_returned_context_is_not_sorted_again(journey):
+    plan = journey.context._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
 def test_timeline_in_order(spark, journey):
     got = _read(spark, journey.timeline_path)
     want = [bounce_row("b6"), event_row("a1"), bounce_row("b1"), event_row("a5"), event_row("a6"),
